@@ -36,10 +36,11 @@ def assign_stable_keys(
     return postings.select(*keep, sha256_of_json(tuple(stable_on)).alias("key"))
 
 
-def store_documents(postings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Document-store shape: ``job`` renamed ``job_title``, store field order."""
+def store_documents(postings: DataFrame, keep: Sequence = (), tail: Sequence = ()) -> DataFrame:
+    """Document-store shape: ``job`` renamed ``job_title``, store field order,
+    between the ``keep`` and ``tail`` columns."""
     cols = [F.col("job").alias("job_title") if f == "job_title" else F.col(f) for f in STORE_FIELDS]
-    return postings.select(*keep, *cols)
+    return postings.select(*keep, *cols, *tail)
 
 
 def search_documents(postings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -55,7 +55,23 @@ def read_topic_stream(
         return spark.readStream.format("kafka").options(**opts).load().select(*MESSAGE_COLUMNS)
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**opts).parquet(path).select(*MESSAGE_COLUMNS)
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**opts).parquet(stream_path(spark, path)).select(
+        *MESSAGE_COLUMNS
+    )
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts.
+
+    The source watches folders; a single file is watched through a one-file
+    glob of its own name, so a table stored as one file streams as well.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
