@@ -123,6 +123,21 @@ def classify_payload(value: Column) -> tuple[Column, Column]:
     return reason, fields
 
 
+END_MARK = "_jobstream_end_"
+
+
+def exactly_one(text: Column, ddl: str, options: dict[str, str]) -> Column:
+    """Parses ``text`` as exactly one JSON value of type ``ddl``, or null.
+
+    The text is wrapped as the value of an object followed by an end marker.
+    Text before the value, or after it, either breaks the syntax or closes the
+    wrapper before the marker, so the marker is missing; both give null.
+    """
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(f',"{END_MARK}":1}}'))
+    parsed = F.from_json(wrapped, f"struct<v:{ddl},{END_MARK}:int>", options)
+    return F.when(parsed[END_MARK] == 1, parsed["v"])
+
+
 def parse_strict_object_map(text: Column) -> Column:
     """Map of the top-level names of exactly one double-quoted JSON object.
 
@@ -131,8 +146,7 @@ def parse_strict_object_map(text: Column) -> Column:
     name keeps its last value. Null when ``text`` is not exactly one object
     apart from surrounding white space.
     """
-    wrapped = F.concat(F.lit('{"m":'), text, F.lit("}"))
-    parsed = F.from_json(wrapped, "struct<m:map<string,string>>", DOUBLE_QUOTES_ONLY)["m"]
+    parsed = exactly_one(text, "map<string,string>", DOUBLE_QUOTES_ONLY)
     entries = F.map_entries(parsed)
     last_only = F.filter(
         entries,

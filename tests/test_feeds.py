@@ -29,6 +29,8 @@ FILES = [
     (b"[{'job':'a'}]", "malformed", 0, [(None, "malformed")]),
     (b'{"job":"a"}', "malformed", 0, [(None, "malformed")]),
     (b'[{"job":"a"}] x', "malformed", 0, [(None, "malformed")]),
+    (b'[{"job":"a"}]}', "malformed", 0, [(None, "malformed")]),
+    (b'[{"job":"a"}],1}', "malformed", 0, [(None, "malformed")]),
     (b'[{"job":"a"},null,{"x":1},{"job":{"a":1}},"s",{"salary":7}]', "ok", 2,
      [(1, "malformed"), (2, "unknown_field"), (3, "nested_value"), (4, "malformed")]),
     (b'[{"job":"\xff"}]', "malformed", 0, [(None, "malformed")]),
@@ -52,7 +54,8 @@ def test_edge_cases(files):
         assert report[i].postings == (n_rows if status == "ok" else 0)
     assert [r.job for r in scanned if r.file_id == 5] == ["ab"]
     assert [r.pos for r in scanned if r.file_id == 0] == [0, 1]
-    assert [r.salary for r in scanned if r.file_id == 10 and r.pos == 5] == ["7"]
+    mixed = next(i for i, f in enumerate(FILES) if f[0].startswith(b'[{"job":"a"},null'))
+    assert [r.salary for r in scanned if r.file_id == mixed and r.pos == 5] == ["7"]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
