@@ -31,7 +31,7 @@ from jobstream.schemas import DEFAULT_TOPIC, DOC_ID_FIELDS, FEED_FILE_SCHEMA, PO
 from jobstream.session import new_work_dir
 from jobstream.sinks.batch_store import read_batches
 from jobstream.sources import feeds as feed_source
-from jobstream.sources.topic import distinct_messages, read_topic, read_topic_stream
+from jobstream.sources.topic import distinct_messages, read_topic, read_topic_stream, spread
 
 FEEDS = ("feed_a", "feed_b", "feed_c")
 
@@ -50,7 +50,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(FEED_FILE_SCHEMA).parquet(table_path(tables_dir, "feed_files"))
+    return spread(spark.read.schema(FEED_FILE_SCHEMA).parquet(table_path(tables_dir, "feed_files")))
 
 
 def accepted_postings(spark: SparkSession, tables_dir: str, keep=("partition", "offset")) -> DataFrame:

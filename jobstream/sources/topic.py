@@ -17,6 +17,19 @@ from jobstream.schemas import MESSAGE_ID, MESSAGE_SCHEMA
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has cores.
+
+    Decoding is CPU-heavy, so a small table stored as one row group would run
+    on a single core. Only such under-split inputs are redistributed; a large
+    input already has many splits and passes through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -30,7 +43,8 @@ def read_topic(
         opts.setdefault("startingOffsets", "earliest")
         return spark.read.format("kafka").options(**opts).load().select(*MESSAGE_COLUMNS)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(*paths).select(*MESSAGE_COLUMNS)
+    opts.setdefault("recursiveFileLookup", "true")
+    return spread(spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(*paths).select(*MESSAGE_COLUMNS))
 
 
 def read_topic_stream(
@@ -55,6 +69,7 @@ def read_topic_stream(
         return spark.readStream.format("kafka").options(**opts).load().select(*MESSAGE_COLUMNS)
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    opts.setdefault("recursiveFileLookup", "true")
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**opts).parquet(stream_path(spark, path)).select(
         *MESSAGE_COLUMNS
     )
