@@ -107,10 +107,30 @@ def classify_json_object(text: Column) -> tuple[Column, Column]:
         .when(nested, F.lit("nested_value"))
     )
     entries = F.map_entries(as_text)
-    fields = F.struct(*[_entries_last(entries, f).alias(f) for f in POSTING_FIELDS])
+    typed_entries = F.map_entries(typed)
+    fields = F.struct(*[_exact_value(text, entries, typed_entries, f).alias(f) for f in POSTING_FIELDS])
     return reason, fields
 
 
+_NUMBER_TYPES = ("BIGINT", "DOUBLE", "DECIMAL")
+
+
+def _exact_value(text: Column, entries: Column, typed_entries: Column, name: str) -> Column:
+    """The field's value, with a number kept as written in the payload.
+
+    The JSON reader normalises numbers (``1.50`` reads as ``1.5``), so for a
+    value that is a JSON number the last number token written after this
+    field's name is taken from the text instead. Only values that start like a
+    number pay for the typed parse and the regular expression.
+    """
+    value = _entries_last(entries, name)
+    kind = F.schema_of_variant(_entries_last(typed_entries, name))
+    is_number = F.exists(F.array(*[F.lit(t) for t in _NUMBER_TYPES]), lambda t: kind.startswith(t))
+    pattern = "(?:\"" + name + "\"|'" + name + "')\\s*:\\s*(-?[0-9][0-9.eE+-]*)"
+    written = F.try_element_at(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), F.lit(-1))
+    return F.when(value.rlike("^-?[0-9]") & is_number, F.coalesce(written, value)).otherwise(value)
+
+
 def classify_payload(value: Column) -> tuple[Column, Column]:
     """Reason and fields for a binary message payload; see the module docstring."""
     text = value.cast("string")

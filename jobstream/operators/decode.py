@@ -1,9 +1,8 @@
 """Decoding message payloads into postings, with a rejects table.
 
-The reference behaviour of the original consumers was to log an undecodable
-payload and continue with a null posting; here every message is classified
-once and routed either to the accepted postings or to the rejects with the
-first reason that applies (``empty``, ``malformed``, ``unknown_field``,
+An undecodable payload is never dropped or turned into a null posting: every
+message is classified once and routed either to the accepted postings or to
+the rejects table with the first reason that applies (``empty``, ``malformed``, ``unknown_field``,
 ``nested_value``). The classification is a projection, so it adds no shuffle.
 """
 

@@ -7,7 +7,7 @@ import json
 
 import pyarrow.parquet as pq
 
-from reference_json import FIELDS, decode_payload
+from plain_json import FIELDS, decode_payload
 
 ID_FIELDS = ("company_name", "post_link", "job", "location")
 

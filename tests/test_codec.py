@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brute import compact, doc_id, load
 from jobstream.functions.json_codec import classify_payload, encode_posting
 from jobstream.operators.decode import classify_messages, split_rejects
-from reference_json import FIELDS, decode_payload
+from plain_json import FIELDS, decode_payload
 
 # Payloads made up for the test, one per decoding rule.
 PAYLOADS = [
@@ -44,6 +44,15 @@ def test_repeated_name_last_wins_and_numbers_as_text(spark):
     assert (row.reason, row.job, row.salary, row.deadline) == (None, "b", "12.0", "false")
 
 
+def test_numbers_keep_their_written_text(spark):
+    vals = [b'{"salary":1.50}', b"{'salary':1.50,'job':'1.50'}", b'{"salary":1e5}', b'{"salary":30,"salary":7.70}',
+            b'{"job":"x \\"salary\\":5","salary":2.10}']
+    df = spark.createDataFrame([(v,) for v in vals], "value binary")
+    got = [(r.salary, r.job) for r in classify_messages(df).collect()]
+    assert got == [(decode_payload(v)[1]["salary"], decode_payload(v)[1]["job"]) for v in vals]
+    assert got[0] == ("1.50", None)
+
+
 def test_topic_table_matches_independent_decoder(spark, odd):
     path = os.path.join(odd, "topic_messages.parquet")
     rows = load(path)

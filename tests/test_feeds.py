@@ -8,7 +8,7 @@ import pytest
 from brute import load
 from jobstream.plans import jobs
 from jobstream.sources.feeds import feed_file_report, feed_scan, feed_scan_rejects
-from reference_json import FIELDS, scan_feed
+from plain_json import FIELDS, scan_feed
 
 GOOD = (
     '[\n  {"company_name": "CÔNG TY VÍ DỤ", "post_link": "https://jobs.example.com/employer/1",\n'

@@ -7,7 +7,7 @@ import pytest
 
 from brute import FIELDS, decoded, distinct_messages, doc_id, latest_per_doc, load
 from jobstream.plans import jobs
-from reference_json import expand_message
+from plain_json import expand_message
 
 STORE = ("company_name", "job_title", "salary", "deadline", "post_link", "location")
 
