@@ -44,9 +44,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct messages of the topic table."""
-    return distinct_messages(read_topic(spark, table_path(tables_dir, "topic_messages")))
+def messages(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Distinct messages of the topic table: id columns plus ``columns``."""
+    return distinct_messages(read_topic(spark, table_path(tables_dir, "topic_messages")), columns)
 
 
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accepted_postings(spark: SparkSession, tables_dir: str, keep=("partition", "offset")) -> DataFrame:
-    return decode_postings(messages(spark, tables_dir), keep=keep)
+    return decode_postings(messages(spark, tables_dir, "value", *keep), keep=keep)
 
 
 # ------------------------------------------------------------ decode family
@@ -67,7 +67,7 @@ def decode_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_malformed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable messages with their bytes and the reason."""
-    return reject_malformed(messages(spark, tables_dir))
+    return reject_malformed(messages(spark, tables_dir, "key", "value"))
 
 
 def store_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def project_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_json_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's text parsed as schemaless JSON, failures tagged."""
-    msgs = messages(spark, tables_dir).select("partition", "offset", message_text().alias("message"))
+    msgs = messages(spark, tables_dir, "value").select("partition", "offset", message_text().alias("message"))
     return expand_json_field(msgs, "message", keep=("partition", "offset", "message"))
 
 
@@ -104,12 +104,12 @@ def partition_preview_job(spark: SparkSession, tables_dir: str, n: int = 1) -> D
 
 def reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per partition and reason (``accepted`` for decoded ones)."""
-    return audit.reject_summary(classify_messages(messages(spark, tables_dir)))
+    return audit.reject_summary(classify_messages(messages(spark, tables_dir, "value", "timestamp")))
 
 
 def duplicate_publications_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads published in two or more messages."""
-    return audit.duplicate_publications(messages(spark, tables_dir))
+    return audit.duplicate_publications(messages(spark, tables_dir, "key", "value", "timestamp"))
 
 
 def _search_docs_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def posting_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_doc_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct search documents per partition and overall."""
-    raw = read_topic(spark, table_path(tables_dir, "topic_messages"))
+    raw = spread(read_topic(spark, table_path(tables_dir, "topic_messages")))
     docs = search_documents(decode_postings(raw, keep=("partition",)), keep=("partition",))
     return audit.approx_distinct_doc_ids(docs)
 
@@ -141,14 +141,14 @@ def store_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages stamped earlier than a lower offset of their partition."""
-    return audit.late_messages(messages(spark, tables_dir))
+    return audit.late_messages(messages(spark, tables_dir, "timestamp"))
 
 
 def replay_time_range_job(
     spark: SparkSession, tables_dir: str, start: str = "2026-03-01 00:00:00", end: str = "2026-04-01 00:00:00"
 ) -> DataFrame:
     """Messages between the offsets found by timestamp lookup for a range."""
-    return offsets.replay_time_range(messages(spark, tables_dir), start, end)
+    return offsets.replay_time_range(messages(spark, tables_dir, "key", "value", "timestamp"), start, end)
 
 
 # ------------------------------------------------------ index and offsets
@@ -156,7 +156,7 @@ def replay_time_range_job(
 
 def index_upsert_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest accepted posting per doc_id over the whole topic."""
-    raw = read_topic(spark, table_path(tables_dir, "topic_messages"))
+    raw = spread(read_topic(spark, table_path(tables_dir, "topic_messages")))
     docs = search_documents(decode_postings(raw, keep=("timestamp", "partition", "offset")),
                             keep=("timestamp", "partition", "offset"))
     return index.latest_per_doc(docs)
@@ -176,7 +176,7 @@ def index_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts the topic's latest postings into the existing index, writes
     the merged index and its rejects, and returns the merged index."""
     work = new_work_dir(spark, "index-merge")
-    msgs = read_topic(spark, table_path(tables_dir, "topic_messages"))
+    msgs = spread(read_topic(spark, table_path(tables_dir, "topic_messages")))
     classified = classify_messages(msgs)
     distinct_messages(classified.filter(F.col(REASON).isNotNull())).select(*P.REJECT_SCHEMA.names).write.parquet(
         f"{work}/rejects"
@@ -214,8 +214,8 @@ def resume_topic_to_store_job(spark: SparkSession, tables_dir: str, group: str =
     rejected ones, then commits the new positions."""
     work = new_work_dir(spark, "resume-store")
     commits = _commits(spark, tables_dir)
-    msgs = messages(spark, tables_dir)
-    starts = offsets.resume_positions(commits, msgs).filter(F.col("group_id") == group)
+    msgs = messages(spark, tables_dir, "key", "value", "timestamp")
+    starts = offsets.resume_positions(commits, messages(spark, tables_dir)).filter(F.col("group_id") == group)
     todo = msgs.join(F.broadcast(starts.select("partition", "start_offset")), "partition").filter(
         F.col("offset") >= F.col("start_offset")
     ).drop("start_offset")

@@ -44,7 +44,7 @@ def read_topic(
         return spark.read.format("kafka").options(**opts).load().select(*MESSAGE_COLUMNS)
     paths = [paths] if isinstance(paths, str) else list(paths)
     opts.setdefault("recursiveFileLookup", "true")
-    return spread(spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(*paths).select(*MESSAGE_COLUMNS))
+    return spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(*paths).select(*MESSAGE_COLUMNS)
 
 
 def read_topic_stream(
@@ -89,7 +89,18 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: rows equal on (topic, partition, offset) are copies
-    of one message left by a replayed write, so only one is kept."""
-    return messages.dropDuplicates(list(MESSAGE_ID))
+def distinct_messages(messages: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per message, with the id columns plus ``columns`` (default all).
+
+    Rows equal on (topic, partition, offset) are whole-row copies of one
+    message left by a replayed write, so ``distinct`` over the id and any
+    other columns keeps exactly one row per message. Projecting first keeps
+    the scan pruned and the shuffle narrow; the distinct plans as a hash
+    aggregate without buffers (partial, then final), where keeping one row
+    per id with ``dropDuplicates`` would need a sort-based aggregate because
+    the payload is binary.
+    """
+    if columns is not None:
+        wanted = list(MESSAGE_ID) + [c for c in columns if c not in MESSAGE_ID]
+        messages = messages.select(*wanted)
+    return messages.distinct()
