@@ -143,6 +143,60 @@ def classify_payload(value: Column) -> tuple[Column, Column]:
     return reason, fields
 
 
+def classify_text_column(df, text_col: str, reason_col: str = "reason", value_col: str | None = None):
+    """Adds ``reason`` and the six posting fields to ``df`` for JSON text in
+    ``text_col`` (and, when ``value_col`` is given, the blank and UTF-8
+    checks on that binary payload).
+
+    Same rule as ``classify_json_object``, but staged as separate projections
+    so that each payload is parsed once as a string map, and a second, typed
+    parse runs only for payloads holding a value that starts like a number or
+    a bracket. (One big expression would repeat the parse in every branch and
+    lambda that uses it.)
+    """
+    t = F.col(text_col)
+    staged = df.withColumn("_m", F.from_json(t, "map<string,string>", LENIENT_QUOTES))
+    vals = F.map_values(F.col("_m"))
+    staged = staged.withColumn(
+        "_bracket", F.exists(vals, lambda v: v.startswith("{") | v.startswith("["))
+    ).withColumn(
+        "_typed",
+        F.when(
+            F.col("_bracket") | F.exists(vals, lambda v: v.rlike("^-?[0-9]")),
+            F.from_json(t, "map<string,variant>", LENIENT_QUOTES),
+        ),
+    )
+    m, typed = F.col("_m"), F.col("_typed")
+    unknown = F.exists(F.map_keys(m), lambda k: ~k.isin(*POSTING_FIELDS))
+    nested_typed = F.exists(
+        F.map_values(typed),
+        lambda v: F.schema_of_variant(v).startswith("OBJECT") | F.schema_of_variant(v).startswith("ARRAY"),
+    )
+    inner = (
+        F.when(m.isNull(), F.lit("malformed"))
+        .when(unknown, F.lit("unknown_field"))
+        .when(F.col("_bracket") & (typed.isNull() | nested_typed), F.lit("nested_value"))
+    )
+    if value_col is not None:
+        v = F.col(value_col)
+        reason = F.when(is_blank(v), F.lit("empty")).when(~is_utf8(v), F.lit("malformed")).otherwise(inner)
+    else:
+        reason = inner
+    staged = staged.withColumn(reason_col, reason).withColumn("_e", F.map_entries(m)).withColumn(
+        "_te", F.map_entries(typed)
+    )
+    entries, typed_entries = F.col("_e"), F.col("_te")
+    out_cols = [c for c in df.columns if c not in POSTING_FIELDS and c != reason_col]
+    return staged.select(
+        *out_cols,
+        F.col(reason_col),
+        *[
+            F.when(F.col(reason_col).isNull(), _exact_value(t, entries, typed_entries, f)).alias(f)
+            for f in POSTING_FIELDS
+        ],
+    )
+
+
 END_MARK = "_jobstream_end_"
 
 

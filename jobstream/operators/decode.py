@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstream.functions.json_codec import classify_payload
+from jobstream.functions.json_codec import classify_text_column
 from jobstream.schemas import POSTING_FIELDS
 
 REASON = "reason"
@@ -21,13 +21,9 @@ REASON = "reason"
 
 def classify_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``reason`` (null when accepted) and the six posting fields."""
-    reason, fields = classify_payload(F.col(value_col))
-    staged = messages.withColumn("_decoded", F.struct(reason.alias("r"), fields.alias("f")))
-    return staged.select(
-        *[c for c in messages.columns if c not in POSTING_FIELDS and c != REASON],
-        F.col("_decoded.r").alias(REASON),
-        *[F.when(F.col("_decoded.r").isNull(), F.col(f"_decoded.f.{f}")).alias(f) for f in POSTING_FIELDS],
-    )
+    with_text = messages.withColumn("_text", F.col(value_col).cast("string"))
+    out = classify_text_column(with_text, "_text", REASON, value_col=value_col)
+    return out.drop("_text")
 
 
 def split_rejects(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
