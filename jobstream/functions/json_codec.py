@@ -200,18 +200,26 @@ def classify_text_column(df, text_col: str, reason_col: str = "reason", value_co
 END_MARK = "_jobstream_end_"
 
 
-def exactly_one(text: Column, ddl: str, options: dict[str, str]) -> Column:
-    """Parses ``text`` as exactly one JSON value of type ``ddl``, or null.
+def wrapped_parse(text: Column, ddl: str, options: dict[str, str]) -> Column:
+    """``text`` parsed as the value of an object followed by an end marker.
 
-    The text is wrapped as the value of an object followed by an end marker.
     Text before the value, or after it, either breaks the syntax or closes the
-    wrapper before the marker, so the marker is missing; both give null.
+    wrapper before the marker, so the marker is missing (see ``checked``).
     """
     wrapped = F.concat(F.lit('{"v":'), text, F.lit(f',"{END_MARK}":1}}'))
-    parsed = F.from_json(wrapped, f"struct<v:{ddl},{END_MARK}:int>", options)
+    return F.from_json(wrapped, f"struct<v:{ddl},{END_MARK}:int>", options)
+
+
+def checked(parsed: Column) -> Column:
+    """The value of a ``wrapped_parse`` result, or null without the end marker."""
     return F.when(parsed[END_MARK] == 1, parsed["v"])
 
 
+def exactly_one(text: Column, ddl: str, options: dict[str, str]) -> Column:
+    """Parses ``text`` as exactly one JSON value of type ``ddl``, or null."""
+    return checked(wrapped_parse(text, ddl, options))
+
+
 def parse_strict_object_map(text: Column) -> Column:
     """Map of the top-level names of exactly one double-quoted JSON object.
 

@@ -26,12 +26,24 @@ def classify_messages(messages: DataFrame, value_col: str = "value") -> DataFram
     return out.drop("_text")
 
 
+def rows_where(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated after ``df``.
+
+    A plain ``filter`` on a computed column is pushed below the projection
+    that computes it, which copies the whole computation (here: the JSON
+    parse) into the filter and runs it twice. Keeping rows through a
+    generator is a barrier to that pushdown, so the payload is parsed once.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep")
+    return df.select("*", keep).drop("_keep")
+
+
 def split_rejects(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) for a message DataFrame; accepted rows carry the
     six posting fields, rejected rows the input columns plus ``reason``."""
     classified = classify_messages(messages, value_col)
-    accepted = classified.filter(F.col(REASON).isNull()).drop(REASON)
-    rejected = classified.filter(F.col(REASON).isNotNull()).select(*messages.columns, REASON)
+    accepted = rows_where(classified, F.col(REASON).isNull()).drop(REASON)
+    rejected = rows_where(classified, F.col(REASON).isNotNull()).select(*messages.columns, REASON)
     return accepted, rejected
 
 
