@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstream.functions.json_codec import parse_strict_object_map
+from jobstream.functions.json_codec import DOUBLE_QUOTES_ONLY, checked, wrapped_parse
 
 PARSE_FAILURE_TAG = "_jsonparsefailure"
 
@@ -21,9 +21,20 @@ def expand_json_field(df: DataFrame, source: str = "message", keep: tuple[str, .
         return df.select(*keep, F.lit(None).cast("map<string,string>").alias("fields"),
                          F.array().cast("array<string>").alias("tags"))
     text = F.col(source)
-    blank = text.isNull() | text.rlike(r"^[ \t\r\n]*$")
-    fields = parse_strict_object_map(text)
-    return df.select(
+    # Staged so the text is parsed once: parse, check the end marker, then
+    # keep the last value of each repeated name.
+    staged = df.withColumn("_blank", text.isNull() | text.rlike(r"^[ \t\r\n]*$")).withColumn(
+        "_w", wrapped_parse(text, "map<string,string>", DOUBLE_QUOTES_ONLY)
+    )
+    staged = staged.withColumn("_p", checked(F.col("_w"))).withColumn("_e", F.map_entries("_p"))
+    entries = F.col("_e")
+    last_only = F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda o: o["key"] == e["key"]),
+    )
+    staged = staged.withColumn("_f", F.when(F.col("_p").isNotNull(), F.map_from_entries(last_only)))
+    fields, blank = F.col("_f"), F.col("_blank")
+    return staged.select(
         *keep,
         F.when(~blank, fields).alias("fields"),
         F.when(blank | fields.isNotNull(), F.array().cast("array<string>"))

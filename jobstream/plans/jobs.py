@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobstream.functions.json_codec import doc_id
 from jobstream.operators import audit, index, offsets
-from jobstream.operators.decode import REASON, classify_messages, decode_postings, reject_malformed
+from jobstream.operators.decode import REASON, classify_messages, decode_postings, reject_malformed, rows_where
 from jobstream.operators.preview import batch_preview, group_preview
 from jobstream.operators.raw_events import expand_json_field, message_text
 from jobstream.operators.shape import (
@@ -178,10 +178,10 @@ def index_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "index-merge")
     msgs = spread(read_topic(spark, table_path(tables_dir, "topic_messages")))
     classified = classify_messages(msgs)
-    distinct_messages(classified.filter(F.col(REASON).isNotNull())).select(*P.REJECT_SCHEMA.names).write.parquet(
+    distinct_messages(rows_where(classified, F.col(REASON).isNotNull())).select(*P.REJECT_SCHEMA.names).write.parquet(
         f"{work}/rejects"
     )
-    ok = classified.filter(F.col(REASON).isNull()).select("timestamp", "partition", "offset", *POSTING_FIELDS)
+    ok = rows_where(classified, F.col(REASON).isNull()).select("timestamp", "partition", "offset", *POSTING_FIELDS)
     winners = index.latest_per_doc(search_documents(ok, keep=("timestamp", "partition", "offset")))
     merged = index.merge_index(table(spark, tables_dir, "index_docs"), winners)
     merged.write.parquet(f"{work}/index")
@@ -220,8 +220,8 @@ def resume_topic_to_store_job(spark: SparkSession, tables_dir: str, group: str =
         F.col("offset") >= F.col("start_offset")
     ).drop("start_offset")
     classified = classify_messages(todo)
-    classified.filter(F.col(REASON).isNotNull()).select(*P.REJECT_SCHEMA.names).write.parquet(f"{work}/rejects")
-    docs = store_documents(classified.filter(F.col(REASON).isNull()), keep=("partition", "offset"))
+    rows_where(classified, F.col(REASON).isNotNull()).select(*P.REJECT_SCHEMA.names).write.parquet(f"{work}/rejects")
+    docs = store_documents(rows_where(classified, F.col(REASON).isNull()), keep=("partition", "offset"))
     docs.write.parquet(f"{work}/store")
     stored = spark.read.parquet(f"{work}/store")
     new_positions = todo.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(

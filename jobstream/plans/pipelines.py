@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobstream.functions.json_codec import doc_id, encode_posting, sha256_of_json
-from jobstream.operators.decode import REASON, classify_messages
+from jobstream.operators.decode import REASON, classify_messages, rows_where
 from jobstream.operators.index import latest_per_doc
 from jobstream.operators.preview import batch_preview
 from jobstream.operators.raw_events import expand_json_field, message_text
@@ -156,12 +156,12 @@ def feeds_to_store(
         rejects = r if rejects is None else rejects.unionByName(r)
     messages = scanned.select("source", "file_id", "pos", encode_posting().cast("binary").alias("value"))
     decoded = classify_messages(messages)
-    codec_faults = decoded.filter(F.col(REASON).isNotNull()).select(
+    codec_faults = rows_where(decoded, F.col(REASON).isNotNull()).select(
         "source", "file_id", F.lit(None).cast("string").alias("file"), "pos", REASON
     )
     if rejects is not None:
         rejects.unionByName(codec_faults).write.mode("overwrite").parquet(rejects_path)
-    docs = store_documents(decoded.filter(F.col(REASON).isNull()), keep=("source", "file_id", "pos"))
+    docs = store_documents(rows_where(decoded, F.col(REASON).isNull()), keep=("source", "file_id", "pos"))
     docs.write.mode("overwrite").parquet(store_path)
     return spark.read.parquet(store_path)
 
