@@ -215,7 +215,12 @@ def resume_topic_to_store_job(spark: SparkSession, tables_dir: str, group: str =
     work = new_work_dir(spark, "resume-store")
     commits = _commits(spark, tables_dir)
     msgs = messages(spark, tables_dir, "key", "value", "timestamp")
-    starts = offsets.resume_positions(commits, messages(spark, tables_dir)).filter(F.col("group_id") == group)
+    # Every partition starts at the group's latest commit, or at its earliest
+    # offset when the group never committed there (or never committed at all).
+    latest = offsets.latest_commits(commits).filter(F.col("group_id") == group)
+    starts = offsets.partition_bounds(messages(spark, tables_dir)).join(latest, "partition", "left").select(
+        "partition", F.coalesce("committed_offset", "first_offset").alias("start_offset")
+    )
     todo = msgs.join(F.broadcast(starts.select("partition", "start_offset")), "partition").filter(
         F.col("offset") >= F.col("start_offset")
     ).drop("start_offset")

@@ -130,3 +130,23 @@ def test_approx_distinct_within_five_percent(spark, case):
     assert got.keys() == per.keys()
     for k, ids in per.items():
         assert abs(got[k] - len(ids)) <= 0.05 * len(ids)
+
+
+@pytest.mark.parametrize("group", ["store-writer", "no-such-group"])
+def test_resume_topic_to_store_starts_at_latest_commit(spark, sf001, group):
+    rows = load(os.path.join(sf001, "topic_messages.parquet"))
+    commits = [c for c in load(os.path.join(sf001, "offset_commits.parquet"))
+               if c["topic"] == "job-postings" and c["group_id"] == group]
+    latest = {}
+    for c in commits:
+        k = c["partition"]
+        if k not in latest or (c["committed_at"], c["commit_id"]) > latest[k][0]:
+            latest[k] = ((c["committed_at"], c["commit_id"]), c["committed_offset"])
+    ok = [r for r in decoded(rows) if r["reason"] is None]
+    first = {}
+    for r in distinct_messages(rows):
+        first[r["partition"]] = min(first.get(r["partition"], r["offset"]), r["offset"])
+    start = {p: latest[p][1] if p in latest else first[p] for p in first}
+    expected = {(r["partition"], r["offset"]) for r in ok if r["offset"] >= start[r["partition"]]}
+    got = {(r.partition, r.offset) for r in jobs.resume_topic_to_store_job(spark, sf001, group=group).collect()}
+    assert got == expected
