@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstream.functions.json_codec import doc_id
 from jobstream.operators import audit, index, offsets
 from jobstream.operators.decode import REASON, classify_messages, decode_postings, reject_malformed, rows_where
 from jobstream.operators.preview import batch_preview, group_preview
@@ -27,11 +26,12 @@ from jobstream.operators.shape import (
     union_feeds,
 )
 from jobstream.plans import pipelines as P
-from jobstream.schemas import DEFAULT_TOPIC, DOC_ID_FIELDS, FEED_FILE_SCHEMA, POSTING_FIELDS, STORE_FIELDS
+from jobstream.schemas import DEFAULT_TOPIC, DOC_ID_FIELDS, FEED_FILE_SCHEMA, MESSAGE_SCHEMA, POSTING_FIELDS, STORE_FIELDS
 from jobstream.session import new_work_dir
-from jobstream.sinks.batch_store import read_batches
+from jobstream.sinks.batch_store import read_batches, write_batch
 from jobstream.sources import feeds as feed_source
-from jobstream.sources.topic import distinct_messages, read_topic, read_topic_stream, spread
+from jobstream.sources.topic import distinct_messages, read_topic, read_topic_stream, spread, stream_path
+from jobstream.streaming.runner import run_stream
 
 FEEDS = ("feed_a", "feed_b", "feed_c")
 
@@ -324,12 +324,7 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the topic from its earliest message and returns every message once."""
     work = new_work_dir(spark, "topic-scan")
-    from jobstream.sinks.batch_store import write_batch
-    from jobstream.streaming.runner import run_stream
-
     run_stream(_topic_stream(spark, tables_dir), [lambda b, i: write_batch(b, f"{work}/out", i)], f"{work}/checkpoint")
-    from jobstream.schemas import MESSAGE_SCHEMA
-
     return read_batches(spark, f"{work}/out", MESSAGE_SCHEMA).drop("batch_id")
 
 
@@ -376,8 +371,6 @@ def stream_batch_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prints the first ten titles of every micro-batch of the topic stream
     and returns what was printed, with the batch id."""
     work = new_work_dir(spark, "stream-preview")
-    from jobstream.streaming.runner import run_stream
-
     run_stream(P.decoded_stream(_topic_stream(spark, tables_dir)), [P.preview_handler(f"{work}/preview")],
                f"{work}/checkpoint")
     return read_batches(spark, f"{work}/preview", P.PREVIEW_SCHEMA).select("batch_id", "rank", "partition", "offset",
@@ -387,8 +380,6 @@ def stream_batch_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_stream_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams stored feed files into postings and rejects; returns the postings."""
     work = new_work_dir(spark, "feed-stream")
-    from jobstream.sources.topic import stream_path
-
     stream = (
         spark.readStream.schema(FEED_FILE_SCHEMA).option("maxFilesPerTrigger", "1")
         .parquet(stream_path(spark, table_path(tables_dir, "feed_files")))
@@ -396,6 +387,3 @@ def feed_stream_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     P.feed_stream_scan(stream, f"{work}/rows", f"{work}/rejects", f"{work}/checkpoint")
     return read_batches(spark, f"{work}/rows", P.FEED_ROW_SCHEMA).drop("batch_id")
 
-
-def search_doc_ids(df: DataFrame) -> DataFrame:
-    return df.withColumn("doc_id", doc_id())
