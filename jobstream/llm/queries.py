@@ -3,11 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobstream.llm.common import table
+from jobstream.llm.common import learnable, table
+from jobstream.llm.language_id import identify_language, language_samples
 from jobstream.llm.near_duplicates import near_duplicates
+from jobstream.llm.toxicity import learn_lexicon, score_toxicity
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, one row per document."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    open_rows = learnable(F.col("doc_id"), 5, 0)
+    lexicon = learn_lexicon(documents, table(spark, tables_dir, "labels").where(open_rows))
+    scored = score_toxicity(documents, lexicon)
+    return scored.select("doc_id", (~open_rows).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    open_rows = learnable(F.col("doc_id"), 4, 2)
+    found = identify_language(documents.select("doc_id", "text"), language_samples(documents.where(open_rows)))
+    return found.select("doc_id", (~open_rows).alias("held_out"), "lang_pred", "score")
