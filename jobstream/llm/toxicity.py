@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 SAMPLE = 2_000
 TERM_CHARS = range(3, 11)
 MOST_TERMS = 5_000
+#: Terms each toxic sample text should hold, and texts short of it that a new term must add to.
+DEPTH, LEAST_NEW = 3, 3
 #: Letters of other scripts that look like Latin ones.
 HOMOGLYPHS = dict(zip("авеікмнорстухѕјԁɡⅼαβεικνορτυχ", "abeikmhopctyxsjdglabeiknoptux", strict=True))
 #: Digits and signs that stand for letters.
@@ -73,7 +75,7 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
 
 
 def density(text: str | None, lexicon: Lexicon) -> float:
-    """Summed weight of the terms found, over the root of the number of words."""
+    """Summed weight of the terms found, over the fourth root of the number of words."""
     if not lexicon.terms:
         return 0.0
     folded = fold(text)
@@ -82,7 +84,7 @@ def density(text: str | None, lexicon: Lexicon) -> float:
         return 0.0
     excused = [(end - length, end) for end, (length, _) in hits if length]
     total = sum(w for end, (length, w) in hits if not length and not any(a <= end <= b for a, b in excused))
-    return max(0.0, total) / math.sqrt(1 + folded.count(" "))
+    return max(0.0, total) / (1 + folded.count(" ")) ** 0.25
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,14 +123,44 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Sequence[
     surprise = 2 * (k * F.log(k / (n * share_bad)) + F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - share_bad)))).otherwise(0.0))
     weight = F.log((k + 0.5) / (bad + 1)) - F.log((n - k + 0.5) / (good + 1))
     frequent = counted.where(k >= 3).withColumn("surprise", surprise).withColumn("weight", weight).where((F.col("weight") > 1.5) & (F.col("surprise") > 20 + 2 * math.log(1 + bad)))
-    terms: dict[str, float] = {}
-    for row in frequent.orderBy(F.desc("surprise"), F.length("term"), "term").limit(MOST_TERMS).collect():
-        if not any(row.term[:i] in terms for i in TERM_CHARS) and not any(t.startswith(row.term) for t in terms):
-            terms[row.term] = round(row.weight, 4)
+    ranked = [(r.term, round(r.weight, 4)) for r in frequent.orderBy(F.desc("surprise"), F.desc(F.length("term")), "term").limit(MOST_TERMS).collect()]
+    terms = _covering(sample.where("toxic = 1"), ranked)
     lexicon = Lexicon(tuple(sorted(terms.items())), tuple(exceptions))
     return Lexicon(lexicon.terms, lexicon.exceptions, _middle(sample, lexicon))
 
 
+def _covering(toxic: DataFrame, ranked: list[tuple[str, float]]) -> dict[str, float]:
+    """Keep the best terms, as far as toxic sample texts still need them.
+
+    Texts copied from one another share rare words by chance. Such words add
+    nothing once the texts hold enough terms that are toxic everywhere.
+    """
+    place = {term: i for i, (term, _) in enumerate(ranked)}
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [set(fold(t).split()) for t in batch["text"].to_pylist()]
+            found = [sorted({place[w[:n]] for w in ws for n in TERM_CHARS if w[:n] in place and n <= len(w)}) for ws in words]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["found"])
+
+    holders: list[list[int]] = [[] for _ in ranked]
+    rows = toxic.mapInArrow(held, "found array<long>").collect()
+    for i, row in enumerate(rows):
+        for term in row.found:
+            holders[term].append(i)
+    depth = [0] * len(rows)
+    terms: dict[str, float] = {}
+    for (term, weight), texts in zip(ranked, holders, strict=True):
+        if sum(depth[i] < DEPTH for i in texts) < LEAST_NEW:
+            continue
+        if any(term.startswith(t) or t.startswith(term) for t in terms):
+            continue
+        terms[term] = weight
+        for i in texts:
+            depth[i] += 1
+    return terms
+
+
 def _middle(sample: DataFrame, lexicon: Lexicon) -> float:
     """The density that best parts the sample's toxic texts from the others."""
 
