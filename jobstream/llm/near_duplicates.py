@@ -14,7 +14,7 @@ sets of shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -80,46 +80,75 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), batch["doc_id"].take(pa.array(rows)), batch["signature"].take(pa.array(rows))], ["key", "doc_id", "signature"])
 
 
-def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each cell, a spanning forest of the signatures within the distance."""
-    for rows in runs(batches, ["key", "lo", "hi"]):
-        starts = np.append(run_starts(rows, ["key", "lo", "hi"]), rows.num_rows)
-        size = np.diff(starts)
-        ids = rows["doc_id"].to_numpy()
-        links: list[tuple[int, int]] = []
-        two = starts[:-1][size == 2]
-        if len(two):
-            a, b = matrix(rows["signature"].take(pa.array(two))), matrix(rows["signature"].take(pa.array(two + 1)))
-            near = two[(a != b).sum(axis=1) <= DISTANCE]
-            links += zip(ids[near].tolist(), ids[near + 1].tolist(), strict=True)
-        for k in np.flatnonzero(size > 2):
-            own, signs = ids[starts[k] : starts[k + 1]], matrix(rows["signature"].slice(starts[k], size[k]))
-            rest = np.arange(len(own))
-            while len(rest):
-                reached, rest = [int(rest[0])], rest[1:]
-                while reached and len(rest):
-                    x = reached.pop()
-                    near = (signs[rest] != signs[x]).sum(axis=1) <= DISTANCE
-                    links += ((int(own[x]), int(own[y])) for y in rest[near])
-                    reached += rest[near].tolist()
-                    rest = rest[~near]
-        yield _links(links)
+def signature_links(kind: type, distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Within each cell, a spanning forest of the signatures within the distance.
+
+    A signature is a row of numbers of the given kind; the distance of two is the
+    number of places where they differ.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, ["key", "lo", "hi"]):
+            starts = np.append(run_starts(rows, ["key", "lo", "hi"]), rows.num_rows)
+            size = np.diff(starts)
+            shared = np.repeat(size > 1, size)
+            rows, size = rows.filter(pa.array(shared)), size[size > 1]
+            if not len(size):
+                continue
+            starts = np.append(0, np.cumsum(size))
+            ids = rows["doc_id"].to_numpy()
+            signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), kind).reshape(len(ids), -1)
+            two = starts[:-1][size == 2]
+            near = two[(signs[two] != signs[two + 1]).sum(axis=1) <= distance]
+            links = list(zip(ids[near].tolist(), ids[near + 1].tolist(), strict=True))
+            for k in np.flatnonzero(size > 2):
+                own, found = ids[starts[k] : starts[k + 1]], signs[starts[k] : starts[k + 1]]
+                rest = np.arange(len(own))
+                while len(rest):
+                    reached, rest = [int(rest[0])], rest[1:]
+                    while reached and len(rest):
+                        x = reached.pop()
+                        near = (found[rest] != found[x]).sum(axis=1) <= distance
+                        links += ((int(own[x]), int(own[y])) for y in rest[near])
+                        reached += rest[near].tolist()
+                        rest = rest[~near]
+            yield _links(links)
+
+    return link
 
 
 def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[i] for p in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each cell of a family, a spanning forest of the true links."""
-    for rows in runs(batches, ["family", "lo", "hi"]):
-        starts = np.append(run_starts(rows, ["family", "lo", "hi"]), rows.num_rows).tolist()
-        links: list[tuple[int, int]] = []
-        for begin, end in zip(starts, starts[1:], strict=False):
-            ids = rows["doc_id"].slice(begin, end - begin).to_pylist()
-            sets = list(column_sets(rows["text"].slice(begin, end - begin)))
-            links += ((ids[x], ids[y]) for x, y in linked_forest(sets, PERCENT))
-        yield _links(links)
+def confirmed_links(sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Within each cell of a family, a spanning forest of the links between full sets."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches, ["family", "lo", "hi"]):
+            starts = np.append(run_starts(rows, ["family", "lo", "hi"]), rows.num_rows).tolist()
+            links: list[tuple[int, int]] = []
+            for begin, end in zip(starts, starts[1:], strict=False):
+                ids = rows["doc_id"].slice(begin, end - begin).to_pylist()
+                sets = list(sets_of(rows["text"].slice(begin, end - begin)))
+                links += ((ids[x], ids[y]) for x, y in linked_forest(sets, percent))
+            yield _links(links)
+
+    return link
+
+
+def confirmed_groups(proposed: DataFrame, texts: DataFrame, sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent: int) -> DataFrame:
+    """Turn proposed links into groups of texts that are truly alike.
+
+    ``proposed`` has ``a`` and ``b``, ``texts`` has ``doc_id`` and ``text``.
+    Only texts with a proposed link are read in full; large families are
+    compared in blocks. Returns ``node, component``.
+    """
+    families = connected_components(proposed)
+    members = saved(families.select("node", "component").union(families.select("component", "component")).distinct().toDF("doc_id", "family"), "families")
+    found = saved(joined(texts, members, "doc_id").dropDuplicates(["doc_id"]), "members")
+    cells = in_blocks(found, "family", "doc_id", CELL_BYTES, F.octet_length("text") + CELL_BYTES // CELL_ROWS)
+    return connected_components(cells.mapInArrow(confirmed_links(sets_of, percent), "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -142,12 +171,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     known = signed.where("doc_id is not null and n_shingles > 0")
     distinct = saved(known.groupBy(*kinds).agg(F.min(F.struct("doc_id", "signature")).alias("x")).select(*kinds, "x.*"), "sets")
     keyed = distinct.select("doc_id", "signature").mapInArrow(_keyed, "key long, doc_id long, signature binary")
-    proposed = in_blocks(keyed, "key", "doc_id", CELL_ROWS).mapInArrow(_near_signatures, "a long, b long")
-    families = connected_components(proposed)
-    members = saved(families.select("node", "component").union(families.select("component", "component")).distinct().toDF("doc_id", "family"), "families")
-    texts = joined(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), members, "doc_id").dropDuplicates(["doc_id"])
-    texts = saved(texts, "members")
-    cells = in_blocks(texts, "family", "doc_id", CELL_BYTES, F.octet_length("text") + CELL_BYTES // CELL_ROWS)
-    groups = connected_components(cells.mapInArrow(_confirmed, "a long, b long"))
+    proposed = in_blocks(keyed, "key", "doc_id", CELL_ROWS).mapInArrow(signature_links(np.uint16, DISTANCE), "a long, b long")
+    groups = confirmed_groups(proposed, documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), column_sets, PERCENT)
     labelled = distinct.drop("signature").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*kinds, F.coalesce("component", "doc_id").alias("component"))
     return signed.drop("signature").join(labelled, kinds, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

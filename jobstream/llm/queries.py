@@ -1,19 +1,37 @@
-"""The operators applied to a folder of tables, one function per job."""
+"""The operators applied to a folder of tables, one function per job.
+
+The byte-pair vocabulary is read from the folder that the environment variable
+TOKENIZER_DIR names, unless a caller gives another file.
+"""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobstream.llm.bpe import encoding_digests
 from jobstream.llm.common import learnable, table
+from jobstream.llm.embeddings import near_vectors
 from jobstream.llm.language_id import identify_language, language_samples
+from jobstream.llm.line_dedup import deduplicate_lines
 from jobstream.llm.near_duplicates import near_duplicates
+from jobstream.llm.order_minhash import fingerprint_edits
+from jobstream.llm.packing import pack_documents
 from jobstream.llm.toxicity import learn_lexicon, score_toxicity
+from jobstream.llm.url_filter import judge_urls
+from jobstream.llm.warc import archive_round_trip
 
+VOCABULARY = "word_bpe_49k.json"
+#: Host, path and verdict of the URL rules in force.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
-def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents, one row per document."""
-    return near_duplicates(table(spark, tables_dir, "documents"))
+
+def vocabulary(path: str | None = None) -> str:
+    """Content of a tokenizer's JSON file, read once and sent to the tasks."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY)).read_text(encoding="utf-8")
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +43,48 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (~open_rows).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-sensitive fingerprints of every document and an edited copy of it."""
+    return fingerprint_edits(table(spark, tables_dir, "documents"))
+
+
+def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    return deduplicate_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def warc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives hold for each page, after writing and reading them."""
+    records = archive_round_trip(table(spark, tables_dir, "pages"))
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def near_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate vectors, one row per vector."""
+    return near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return encoding_digests(table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary()).drop("text")
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, one row per document."""
+    return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def pack_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    return pack_documents(table(spark, tables_dir, "documents"), vocabulary())
+
+
+def judge_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL rules allow or block each page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
 def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")

@@ -12,12 +12,13 @@ from jobstream.llm.common import U64, constants, mix, text_slices
 WORDS = 5
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
-_BYTE = constants(256, 11)[_LOWER]
+EXACT_BYTE = constants(256, 11)
+FOLDED_BYTE = EXACT_BYTE[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: list[np.ndarray] = [np.ones(1, U64), np.ones(1, U64)]
 
 
-def _powers(n: int) -> list[np.ndarray]:
+def powers(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least n of them."""
     if len(_POWERS[0]) < n:
         size = 1 << int(n).bit_length()
@@ -28,11 +29,10 @@ def _powers(n: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash each white-space separated word; returns hashes and offsets by text.
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words between ASCII white space; each text's first word.
 
-    Only A-Z are lower-cased and only ASCII white space separates, which makes
-    the work on UTF-8 bytes exact.
+    Exact on UTF-8 bytes, since ASCII bytes never occur inside other characters.
     """
     n = len(data)
     inside = np.zeros(n + 1, bool)
@@ -44,10 +44,26 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     last = np.zeros(n + 1, bool)
     last[1:] = inside[:-1] & (~inside[1:] | begins[1:])
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    up, down = _powers(n + 1)
-    total = np.zeros(n + 1, U64)
-    np.cumsum(_BYTE[data] * up[:n], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def prefix_sums(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors that give the hash of any span of bytes.
+
+    The hash of data[a:b] is (sums[b] - sums[a]) * factors[a]; ``values`` gives
+    the number that stands for a byte.
+    """
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, U64)
+    np.cumsum(values[data] * up[: len(data)], out=total[1:])
+    return total, down
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash each word with A-Z lower-cased; returns hashes and offsets by text."""
+    starts, ends, at = word_bounds(data, offsets)
+    total, down = prefix_sums(data, FOLDED_BYTE)
+    return mix((total[ends] - total[starts]) * down[starts]), at
 
 
 def _sequence(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
