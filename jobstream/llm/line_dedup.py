@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstream.llm.bpe import ranges
-from jobstream.llm.common import BROADCAST_ROWS, U64, constants, in_blocks, joined, mix, saved, text_slices
+from jobstream.llm.common import U64, constants, in_blocks, joined, mix, saved, text_slices
 from jobstream.llm.near_duplicates import CELL_ROWS, confirmed_groups, signature_links
 from jobstream.llm.shingles import FOLDED_BYTE, prefix_sums
 
@@ -60,28 +60,36 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text + row)), pa.array(place.astype(np.int32)), pa.array(line)], ["doc_id", "place", "line"])
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Eight rows for each line that is new in its slice: a band and 16 other minima."""
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """16 bits of each of 32 minima, for each line that is new in its slice."""
     for batch in batches:
         for _, data, offsets in text_slices(batch["text"], 1 << 18):
             start, end, _, _, line, total, down = _lines(data, offsets)
             line, first = np.unique(line, return_index=True)
-            if not len(line):
-                continue
-            size = end[first] - start[first] - WIDTH + 1
-            at = ranges(start[first], size)
-            values = mix((total[at + WIDTH] - total[at]) * down[at])
-            heads = np.cumsum(size) - size
-            least = np.stack([mix(np.minimum.reduceat(values * f, heads)) for f in _FACTORS], axis=1)
-            keys, others = [], []
-            for band in range(BANDS):
-                own = least[:, band * ROWS : (band + 1) * ROWS]
-                keys.append(mix((own * constants(ROWS, 59)).sum(axis=1, dtype=U64) + U64(band)))
-                near = np.arange((band + 1) * ROWS, (band + 5) * ROWS) % (BANDS * ROWS)
-                others.append(least[:, near].astype(np.uint8))
-            signs = np.ascontiguousarray(np.concatenate(others))
-            binary = pa.FixedSizeBinaryArray.from_buffers(pa.binary(signs.shape[1]), len(signs), [None, pa.py_buffer(signs)]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(line, BANDS)), binary], ["key", "doc_id", "signature"])
+            if len(line):
+                size = end[first] - start[first] - WIDTH + 1
+                at = ranges(start[first], size)
+                values = mix((total[at + WIDTH] - total[at]) * down[at])
+                heads = np.cumsum(size) - size
+                least = np.stack([mix(np.minimum.reduceat(values * f, heads)) >> U64(48) for f in _FACTORS], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(line), _binary(least.astype(np.uint16))], ["doc_id", "minima"])
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Rows of numbers as a binary column."""
+    rows = np.ascontiguousarray(rows)
+    width = rows.itemsize * rows.shape[1]
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
+
+
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Eight rows for each line: the key of a band, and 16 other minima."""
+    for batch in batches:
+        least = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
+        bands = np.ascontiguousarray(least).view(U64)
+        keys = [mix(bands[:, band] + U64(band + 1) * _FACTORS[0]) for band in range(BANDS)]
+        others = [least[:, np.arange((band + 1) * ROWS, (band + 5) * ROWS) % (BANDS * ROWS)].astype(np.uint8) for band in range(BANDS)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(batch["doc_id"].to_numpy(), BANDS)), _binary(np.concatenate(others))], ["key", "doc_id", "signature"])
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +125,8 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     known = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     lines = saved(known.mapInArrow(_listed, f"doc_id {kind}, place int, line long"), "lines")
-    banded = known.mapInArrow(_banded, "key long, doc_id long, signature binary")
+    signed = saved(known.mapInArrow(_signed, "doc_id long, minima binary"), "signatures")
+    banded = signed.mapInArrow(_banded, "key long, doc_id long, signature binary")
     proposed = in_blocks(banded, "key", "doc_id", CELL_ROWS).mapInArrow(signature_links(np.uint8, DISTANCE), "a long, b long")
     groups = saved(confirmed_groups(proposed, known.mapInArrow(_line_texts, "doc_id long, text string"), line_sets, PERCENT).toDF("line", "component"), "groups")
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
@@ -127,10 +136,9 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     stays = alike.groupBy("component").agg(F.min("first").alias("stays"))
     repeated = saved(alike.join(stays, "component").select("line", "stays"), "repeated")
     gone = joined(lines, repeated, "line").where("stays <> struct(doc_id, place)")
-    gone = saved(gone.groupBy("doc_id").agg(F.collect_set("place").alias("_gone")), "gone")
-    few = (gone.agg(F.sum(F.size("_gone"))).first()[0] or 0) <= BROADCAST_ROWS
+    gone = gone.groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
     kept = [c for c in documents.columns if c not in ("text", "removed_lines")]
-    rows = documents.select(*kept, F.col("text")).join(F.broadcast(gone) if few else gone, "doc_id", "left").select(*kept, "text", "_gone")
+    rows = documents.select(*kept, F.col("text")).join(gone, "doc_id", "left").select(*kept, "text", "_gone")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
