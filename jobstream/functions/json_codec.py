@@ -81,66 +81,43 @@ def _entries_last(entries: Column, name: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["value"]
 
 
-def classify_json_object(text: Column) -> tuple[Column, Column]:
-    """Reason and decoded fields for JSON text that is known to be UTF-8.
+#: Optional text without numbers outside strings, then a number up to its comma or bracket.
+_NUMBER = (
+    r"""\G((?:[^"'0-9-]++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*+)"""
+    r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"""
+)
 
-    Returns ``(reason, fields)`` where ``reason`` is null for an accepted object
-    and ``fields`` is a struct of the six posting fields (null when rejected).
+
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with its numbers put in quotes, so that a parser keeps them as written.
+
+    Only text that may hold a number outside a string is rewritten.
     """
-    as_text = F.from_json(text, "map<string,string>", LENIENT_QUOTES)
-    keys = F.map_keys(as_text)
-    unknown = F.exists(keys, lambda k: ~k.isin(*POSTING_FIELDS))
-    # A string that begins with a bracket needs a typed parse to tell it from
-    # a nested value; plain strings, numbers and booleans never do.
-    suspicious = F.exists(F.map_values(as_text), lambda v: v.startswith("{") | v.startswith("["))
-    typed = F.from_json(text, "map<string,variant>", LENIENT_QUOTES)
-    nested_typed = F.exists(
-        F.map_values(typed),
-        lambda v: F.schema_of_variant(v).startswith("OBJECT") | F.schema_of_variant(v).startswith("ARRAY"),
-    )
-    # A typed parse fails only inside nested values (e.g. a repeated name in an
-    # inner object), so a failure there is a nested value as well.
-    nested = F.when(~suspicious, F.lit(False)).otherwise(typed.isNull() | nested_typed)
-    reason = (
-        F.when(as_text.isNull(), F.lit("malformed"))
-        .when(unknown, F.lit("unknown_field"))
-        .when(nested, F.lit("nested_value"))
-    )
-    entries = F.map_entries(as_text)
-    typed_entries = F.map_entries(typed)
-    fields = F.struct(*[_exact_value(text, entries, typed_entries, f).alias(f) for f in POSTING_FIELDS])
-    return reason, fields
+    return F.when(text.rlike(r"[:,\[]\s*-?[0-9]"), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
 
 
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "DECIMAL")
+def parse_fields(text: Column) -> Column:
+    """The names and values of a payload's JSON object, numbers as written; null if it is none."""
+    return F.from_json(quoted_numbers(text), "map<string,string>", LENIENT_QUOTES)
 
 
-def _exact_value(text: Column, entries: Column, typed_entries: Column, name: str) -> Column:
-    """The field's value, with a number kept as written in the payload.
+def typed_if_needed(text: Column, parsed: Column) -> Column:
+    """A typed parse for objects in which some value starts with a bracket; else null."""
+    bracket = F.exists(F.map_values(parsed), lambda v: v.startswith("{") | v.startswith("["))
+    return F.when(bracket, F.struct(F.from_json(text, "map<string,variant>", LENIENT_QUOTES).alias("v")))
 
-    The JSON reader normalises numbers (``1.50`` reads as ``1.5``), so for a
-    value that is a JSON number the last number token written after this
-    field's name is taken from the text instead. Only values that start like a
-    number pay for the typed parse and the regular expression.
-    """
-    value = _entries_last(entries, name)
-    kind = F.schema_of_variant(_entries_last(typed_entries, name))
-    is_number = F.exists(F.array(*[F.lit(t) for t in _NUMBER_TYPES]), lambda t: kind.startswith(t))
-    pattern = "(?:\"" + name + "\"|'" + name + "')\\s*:\\s*(-?[0-9][0-9.eE+-]*)"
-    written = F.try_element_at(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), F.lit(-1))
-    return F.when(value.rlike("^-?[0-9]") & is_number, F.coalesce(written, value)).otherwise(value)
-
-
-def classify_payload(value: Column) -> tuple[Column, Column]:
-    """Reason and fields for a binary message payload; see the module docstring."""
-    text = value.cast("string")
-    inner_reason, fields = classify_json_object(text)
-    reason = (
-        F.when(is_blank(value), F.lit("empty"))
-        .when(~is_utf8(value), F.lit("malformed"))
-        .otherwise(inner_reason)
+
+def object_reason(parsed: Column, typed: Column) -> Column:
+    """Why an object is no posting, or null, from the results of the two parses."""
+    nested = F.exists(
+        F.map_values(typed["v"]),
+        lambda v: F.schema_of_variant(v).startswith("OBJECT") | F.schema_of_variant(v).startswith("ARRAY"),
+    )
+    return (
+        F.when(parsed.isNull(), F.lit("malformed"))
+        .when(F.exists(F.map_keys(parsed), lambda k: ~k.isin(*POSTING_FIELDS)), F.lit("unknown_field"))
+        .when(typed.isNotNull() & (typed["v"].isNull() | nested), F.lit("nested_value"))
     )
-    return reason, fields
 
 
 def classify_text_column(df, text_col: str, reason_col: str = "reason", value_col: str | None = None):
@@ -148,50 +125,27 @@ def classify_text_column(df, text_col: str, reason_col: str = "reason", value_co
     ``text_col`` (and, when ``value_col`` is given, the blank and UTF-8
     checks on that binary payload).
 
-    Same rule as ``classify_json_object``, but staged as separate projections
-    so that each payload is parsed once as a string map, and a second, typed
-    parse runs only for payloads holding a value that starts like a number or
-    a bracket. (One big expression would repeat the parse in every branch and
-    lambda that uses it.)
+    Staged as separate projections, so that each payload is parsed once as a
+    string map; a second, typed parse runs only for payloads holding a value
+    that starts with a bracket. (One big expression would repeat the parse in
+    every branch and lambda that uses it.)
     """
     t = F.col(text_col)
-    staged = df.withColumn("_m", F.from_json(t, "map<string,string>", LENIENT_QUOTES))
-    vals = F.map_values(F.col("_m"))
-    staged = staged.withColumn(
-        "_bracket", F.exists(vals, lambda v: v.startswith("{") | v.startswith("["))
-    ).withColumn(
-        "_typed",
-        F.when(
-            F.col("_bracket") | F.exists(vals, lambda v: v.rlike("^-?[0-9]")),
-            F.from_json(t, "map<string,variant>", LENIENT_QUOTES),
-        ),
-    )
-    m, typed = F.col("_m"), F.col("_typed")
-    unknown = F.exists(F.map_keys(m), lambda k: ~k.isin(*POSTING_FIELDS))
-    nested_typed = F.exists(
-        F.map_values(typed),
-        lambda v: F.schema_of_variant(v).startswith("OBJECT") | F.schema_of_variant(v).startswith("ARRAY"),
-    )
-    inner = (
-        F.when(m.isNull(), F.lit("malformed"))
-        .when(unknown, F.lit("unknown_field"))
-        .when(F.col("_bracket") & (typed.isNull() | nested_typed), F.lit("nested_value"))
-    )
+    staged = df.withColumn("_m", parse_fields(t)).withColumn("_typed", typed_if_needed(t, F.col("_m")))
+    m = F.col("_m")
+    inner = object_reason(m, F.col("_typed"))
     if value_col is not None:
         v = F.col(value_col)
         reason = F.when(is_blank(v), F.lit("empty")).when(~is_utf8(v), F.lit("malformed")).otherwise(inner)
     else:
         reason = inner
-    staged = staged.withColumn(reason_col, reason).withColumn("_e", F.map_entries(m)).withColumn(
-        "_te", F.map_entries(typed)
-    )
-    entries, typed_entries = F.col("_e"), F.col("_te")
+    staged = staged.withColumn(reason_col, reason).withColumn("_e", F.map_entries(m))
     out_cols = [c for c in df.columns if c not in POSTING_FIELDS and c != reason_col]
     return staged.select(
         *out_cols,
         F.col(reason_col),
         *[
-            F.when(F.col(reason_col).isNull(), _exact_value(t, entries, typed_entries, f)).alias(f)
+            F.when(F.col(reason_col).isNull(), _entries_last(F.col("_e"), f)).alias(f)
             for f in POSTING_FIELDS
         ],
     )
@@ -200,38 +154,21 @@ def classify_text_column(df, text_col: str, reason_col: str = "reason", value_co
 END_MARK = "_jobstream_end_"
 
 
-def wrapped_parse(text: Column, ddl: str, options: dict[str, str]) -> Column:
-    """``text`` parsed as the value of an object followed by an end marker.
+def followed_object(text: Column) -> Column:
+    """``text`` parsed as the object before an end marker, in one array.
 
-    Text before the value, or after it, either breaks the syntax or closes the
-    wrapper before the marker, so the marker is missing (see ``checked``).
+    ``only_value`` gives the object if nothing else stands in the text.
     """
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(f',"{END_MARK}":1}}'))
-    return F.from_json(wrapped, f"struct<v:{ddl},{END_MARK}:int>", options)
-
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"1"}}]'))
+    return F.from_json(wrapped, "array<map<string,string>>", DOUBLE_QUOTES_ONLY)
 
-def checked(parsed: Column) -> Column:
-    """The value of a ``wrapped_parse`` result, or null without the end marker."""
-    return F.when(parsed[END_MARK] == 1, parsed["v"])
 
+def followed_array(text: Column) -> Column:
+    """Like ``followed_object``, for text that is an array; its elements become text."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',["{END_MARK}"]]'))
+    return F.from_json(wrapped, "array<array<string>>", DOUBLE_QUOTES_ONLY)
 
-def exactly_one(text: Column, ddl: str, options: dict[str, str]) -> Column:
-    """Parses ``text`` as exactly one JSON value of type ``ddl``, or null."""
-    return checked(wrapped_parse(text, ddl, options))
 
-
-def parse_strict_object_map(text: Column) -> Column:
-    """Map of the top-level names of exactly one double-quoted JSON object.
-
-    Values are strings without quotes, numbers and booleans as JSON text,
-    objects and arrays as compact JSON text, and JSON null as null. A repeated
-    name keeps its last value. Null when ``text`` is not exactly one object
-    apart from surrounding white space.
-    """
-    parsed = exactly_one(text, "map<string,string>", DOUBLE_QUOTES_ONLY)
-    entries = F.map_entries(parsed)
-    last_only = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda o: o["key"] == e["key"]),
-    )
-    return F.when(parsed.isNotNull(), F.map_from_entries(last_only))
+def only_value(parsed: Column, marked: Column) -> Column:
+    """The first of exactly two parsed values, if ``marked`` says that the second is the marker."""
+    return F.when((F.size(parsed) == 2) & marked, parsed[0])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstream.functions.json_codec import DOUBLE_QUOTES_ONLY, checked, wrapped_parse
+from jobstream.functions.json_codec import END_MARK, followed_object, only_value, quoted_numbers
 
 PARSE_FAILURE_TAG = "_jsonparsefailure"
 
@@ -22,11 +22,16 @@ def expand_json_field(df: DataFrame, source: str = "message", keep: tuple[str, .
                          F.array().cast("array<string>").alias("tags"))
     text = F.col(source)
     # Staged so the text is parsed once: parse, check the end marker, then
-    # keep the last value of each repeated name.
+    # keep the last value of each repeated name. Numbers are quoted first to keep
+    # their text; nested values, in which that would show, come from a plain parse.
     staged = df.withColumn("_blank", text.isNull() | text.rlike(r"^[ \t\r\n]*$")).withColumn(
-        "_w", wrapped_parse(text, "map<string,string>", DOUBLE_QUOTES_ONLY)
+        "_w", followed_object(quoted_numbers(text))
     )
-    staged = staged.withColumn("_p", checked(F.col("_w"))).withColumn("_e", F.map_entries("_p"))
+    staged = staged.withColumn("_p", F.map_entries(only_value(F.col("_w"), F.col("_w")[1][END_MARK] == "1")))
+    bracket = F.exists("_p", lambda e: e["value"].startswith("{") | e["value"].startswith("["))
+    staged = staged.withColumn("_plain", F.when(bracket, F.map_entries(followed_object(text)[0])))
+    staged = staged.withColumn("_e", F.coalesce(F.expr(
+        "transform(_p, (e, i) -> if(e.value like '{%' or e.value like '[%', _plain[i], e))"), F.col("_p")))
     entries = F.col("_e")
     last_only = F.filter(
         entries,

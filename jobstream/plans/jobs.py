@@ -67,7 +67,9 @@ def decode_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_malformed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable messages with their bytes and the reason."""
-    return reject_malformed(messages(spark, tables_dir, "key", "value"))
+    path = f"{new_work_dir(spark, 'rejects')}/rejects"
+    reject_malformed(messages(spark, tables_dir, "key", "value")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def store_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +251,9 @@ def feed_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_scan_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable feed files and elements with the reason."""
-    return feed_source.feed_scan_rejects(feed_files(spark, tables_dir))
+    path = f"{new_work_dir(spark, 'feed-rejects')}/rejects"
+    feed_source.feed_scan_rejects(feed_files(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def feed_file_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,9 +293,9 @@ def encode_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feeds_to_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch-loads the three feeds into store documents through the codec."""
+    """Batch-loads every feed into store documents through the codec."""
     work = new_work_dir(spark, "feeds-to-store")
-    out = P.feeds_to_store(spark, _per_feed(spark, tables_dir), f"{work}/store", f"{work}/rejects")
+    out = P.feeds_to_store(spark, feed_files(spark, tables_dir), f"{work}/store", f"{work}/rejects")
     return out.select("source", "file_id", "pos", *STORE_FIELDS)
 
 
@@ -318,7 +322,7 @@ def topic_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_stream(spark, table_path(tables_dir, "topic_messages"), max_files_per_trigger=1)
+    return read_topic_stream(spark, table_path(tables_dir, "topic_messages"))
 
 
 def topic_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,8 +375,8 @@ def stream_batch_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prints the first ten titles of every micro-batch of the topic stream
     and returns what was printed, with the batch id."""
     work = new_work_dir(spark, "stream-preview")
-    run_stream(P.decoded_stream(_topic_stream(spark, tables_dir)), [P.preview_handler(f"{work}/preview")],
-               f"{work}/checkpoint")
+    run_stream(_topic_stream(spark, tables_dir), [P.preview_handler(f"{work}/preview")], f"{work}/checkpoint",
+               prepare=classify_messages)
     return read_batches(spark, f"{work}/preview", P.PREVIEW_SCHEMA).select("batch_id", "rank", "partition", "offset",
                                                                            "job")
 
@@ -381,8 +385,7 @@ def feed_stream_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams stored feed files into postings and rejects; returns the postings."""
     work = new_work_dir(spark, "feed-stream")
     stream = (
-        spark.readStream.schema(FEED_FILE_SCHEMA).option("maxFilesPerTrigger", "1")
-        .parquet(stream_path(spark, table_path(tables_dir, "feed_files")))
+        spark.readStream.schema(FEED_FILE_SCHEMA).parquet(stream_path(spark, table_path(tables_dir, "feed_files")))
     )
     P.feed_stream_scan(stream, f"{work}/rows", f"{work}/rejects", f"{work}/checkpoint")
     return read_batches(spark, f"{work}/rows", P.FEED_ROW_SCHEMA).drop("batch_id")

@@ -8,7 +8,7 @@ Parquet folders by default; the same functions accept connector formats.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,11 @@ from jobstream.operators.decode import REASON, classify_messages, rows_where
 from jobstream.operators.index import latest_per_doc
 from jobstream.operators.preview import batch_preview
 from jobstream.operators.raw_events import expand_json_field, message_text
-from jobstream.operators.shape import store_documents, union_feeds
+from jobstream.operators.shape import store_documents
 from jobstream.schemas import DEFAULT_TOPIC, MESSAGE_ORDER, POSTING_FIELDS, STORE_FIELDS
 from jobstream.sinks.batch_store import message_id, read_batches, write_batch
 from jobstream.sinks.topic_log import append_to_topic, place_messages
-from jobstream.sources.feeds import feed_scan, feed_scan_rejects
+from jobstream.sources.feeds import good_postings, judged_elements, rejected_elements
 from jobstream.streaming.runner import BatchHandler, run_stream
 
 log = logging.getLogger(__name__)
@@ -118,8 +118,9 @@ def publish_feeds(
     Returns the receipts read back from the topic: source, file_id, pos, key,
     value, partition, offset, timestamp.
     """
-    feed_scan_rejects(files).write.mode("overwrite").parquet(rejects_path)
-    rows = feed_scan(files)
+    elements = judged_elements(files).persist()
+    rejected_elements(elements).write.mode("overwrite").parquet(rejects_path)
+    rows = good_postings(elements)
     if stable_on:
         key = sha256_of_json(tuple(stable_on))
     else:
@@ -127,6 +128,7 @@ def publish_feeds(
     keyed = rows.select("source", "file_id", "pos", key.alias("key"), encode_posting().alias("value"))
     placed = place_messages(keyed, existing_topic, partitions=partitions)
     written = append_to_topic(spark, placed, topic_path, topic, extra=("source", "file_id", "pos"))
+    elements.unpersist()
     return written.select(
         "source",
         "file_id",
@@ -139,30 +141,25 @@ def publish_feeds(
     )
 
 
-def feeds_to_store(
-    spark: SparkSession, feeds: Mapping[str, DataFrame], store_path: str, rejects_path: str
-) -> DataFrame:
-    """Batch-loads feeds into store documents through the message encoding.
+def feeds_to_store(spark: SparkSession, files: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
+    """Batch-loads every feed into store documents through the message encoding.
 
-    Every feed is scanned on its own and the results are combined by name;
-    each posting is encoded to its JSON message and decoded back, so the
-    load exercises exactly the codec the topic uses. Rows failing to decode
-    after encoding would be a codec fault and go to the rejects as well.
+    Each file is parsed once, whatever source it came from; each posting is
+    encoded to its JSON message and decoded back, so the load exercises exactly
+    the codec the topic uses. Rows failing to decode after encoding would be a
+    codec fault and go to the rejects as well.
     """
-    scanned = union_feeds({name: feed_scan(df).drop("source") for name, df in feeds.items()})
-    rejects = None
-    for name, df in feeds.items():
-        r = feed_scan_rejects(df).withColumn("source", F.lit(name))
-        rejects = r if rejects is None else rejects.unionByName(r)
-    messages = scanned.select("source", "file_id", "pos", encode_posting().cast("binary").alias("value"))
-    decoded = classify_messages(messages)
-    codec_faults = rows_where(decoded, F.col(REASON).isNotNull()).select(
+    elements = judged_elements(files).persist()
+    messages = good_postings(elements).select("source", "file_id", "pos", encode_posting().cast("binary").alias("value"))
+    decoded = classify_messages(messages).persist()
+    faults = decoded.where(F.col(REASON).isNotNull()).select(
         "source", "file_id", F.lit(None).cast("string").alias("file"), "pos", REASON
     )
-    if rejects is not None:
-        rejects.unionByName(codec_faults).write.mode("overwrite").parquet(rejects_path)
-    docs = store_documents(rows_where(decoded, F.col(REASON).isNull()), keep=("source", "file_id", "pos"))
+    rejected_elements(elements).unionByName(faults).write.mode("overwrite").parquet(rejects_path)
+    docs = store_documents(decoded.where(F.col(REASON).isNull()), keep=("source", "file_id", "pos"))
     docs.write.mode("overwrite").parquet(store_path)
+    decoded.unpersist()
+    elements.unpersist()
     return spark.read.parquet(store_path)
 
 
@@ -267,7 +264,7 @@ def topic_to_store(
     handlers = [store_handler(store_path, rejects_path)]
     if preview:
         handlers.append(preview_handler(preview_path))
-    run_stream(decoded_stream(stream), handlers, checkpoint, trigger=trigger, name=None)
+    run_stream(stream, handlers, checkpoint, prepare=classify_messages, trigger=trigger)
 
 
 def topic_to_index(
@@ -285,7 +282,7 @@ def topic_to_index(
     handlers = [index_handler(index_path, rejects_path)]
     if preview:
         handlers.append(preview_handler(preview_path))
-    run_stream(decoded_stream(stream), handlers, checkpoint, trigger=trigger)
+    run_stream(stream, handlers, checkpoint, prepare=classify_messages, trigger=trigger)
 
 
 def topic_to_raw_index(stream: DataFrame, events_path: str, checkpoint: str, *, trigger: dict | None = None) -> None:
@@ -306,7 +303,7 @@ def topic_to_store_and_index(
     """One stream, one checkpoint, both targets: each batch is decoded once,
     then written to the store and to the index."""
     handlers = [store_handler(store_path, rejects_path), index_handler(index_path), *extra]
-    run_stream(decoded_stream(stream), handlers, checkpoint, trigger=trigger)
+    run_stream(stream, handlers, checkpoint, prepare=classify_messages, trigger=trigger)
 
 
 def feed_stream_scan(
@@ -316,10 +313,12 @@ def feed_stream_scan(
     is parsed once across restarts, whatever its path."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(feed_scan(batch), rows_path, batch_id)
-        write_batch(feed_scan_rejects(batch), rejects_path, batch_id)
+        elements = judged_elements(batch).persist()
+        write_batch(good_postings(elements), rows_path, batch_id)
+        write_batch(rejected_elements(elements), rejects_path, batch_id)
+        elements.unpersist()
 
-    run_stream(files_stream, [handle], checkpoint, dedupe_on=("file_id",), trigger=trigger)
+    run_stream(files_stream, [handle], checkpoint, once_on=("file_id",), trigger=trigger)
 
 
 def batch_membership(stream: DataFrame, out_path: str, checkpoint: str, *, trigger: dict | None = None) -> None:

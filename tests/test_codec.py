@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brute import compact, doc_id, load
-from jobstream.functions.json_codec import classify_payload, encode_posting
+from jobstream.functions.json_codec import encode_posting
 from jobstream.operators.decode import classify_messages, split_rejects
+from jobstream.operators.raw_events import expand_json_field
 from plain_json import FIELDS, decode_payload
 
 # Payloads made up for the test, one per decoding rule.
@@ -28,9 +29,7 @@ PAYLOADS = [
 
 def test_payload_rules(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(PAYLOADS)], "i int, value binary")
-    reason, fields = classify_payload(F.col("value"))
-    got = {r.i: (r.reason, r.f.asDict() if r.reason is None else None)
-           for r in df.select("i", reason.alias("reason"), fields.alias("f")).collect()}
+    got = {r.i: (r.reason, {f: r[f] for f in FIELDS} if r.reason is None else None) for r in classify_messages(df).collect()}
     for i, (v, expected) in enumerate(PAYLOADS):
         assert got[i][0] == expected, (v, got[i])
         assert decode_payload(v)[0] == expected
@@ -53,6 +52,25 @@ def test_numbers_keep_their_written_text(spark):
     assert got[0] == ("1.50", None)
 
 
+def test_numbers_come_from_their_own_field(spark):
+    """Made-up payloads with look-alike text after the object or inside strings."""
+    rows = [(b'{"salary":1.50} {"salary":9}', "1.50"), (b'{"salary":2.10,"job":"it \'salary\':5"}', "2.10"),
+            (b'{"s\\u0061lary":1.50}', "1.50"), (b'{"salary":-0.50e+1 }', "-0.50e+1"), (b'{"deadline":"30-01-2026","salary":3}', "3")]
+    df = spark.createDataFrame(rows, "value binary, expected string")
+    assert all(r.reason is None and r.salary == r.expected for r in classify_messages(df).collect())
+    assert classify_messages(spark.createDataFrame([(b'{"salary":007}',)], "value binary")).first().reason == "malformed"
+
+
+def test_raw_events_are_exactly_one_object(spark):
+    """Made-up texts; None marks those that are no single object."""
+    rows = [('{"a":1},"x":2', None), ('{"a":1},"v":{"b":2}', None), ('{"a":1},{"b":2}', None), ('{"a":1}]', None), ("{'a':1}", None),
+            ('{"a":1.50,"b":1e5,"c":"[x","a":2.0}', {"a": "2.0", "b": "1e5", "c": "[x"}), ('{"a":{"b":[1, 2]},"c":3}', {"a": '{"b":[1,2]}', "c": "3"}),
+            (' {} ', {}), ('{"a":null}', {"a": None})]
+    df = spark.createDataFrame([(t,) for t, _ in rows], "message string")
+    got = [(r.message, r.fields, r.tags) for r in expand_json_field(df, "message", keep=("message",)).collect()]
+    assert got == [(t, f, [] if f is not None else ["_jsonparsefailure"]) for t, f in rows]
+
+
 def test_topic_table_matches_independent_decoder(spark, odd):
     path = os.path.join(odd, "topic_messages.parquet")
     rows = load(path)

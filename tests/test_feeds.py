@@ -4,6 +4,7 @@ independent reader."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from brute import load
 from jobstream.plans import jobs
@@ -90,3 +91,18 @@ def test_feeds_to_store_round_trip_changes_nothing(spark, sf001):
         d = store[k]
         assert (d.company_name, d.job_title, d.salary, d.deadline, d.post_link, d.location) == (
             s.company_name, s.job, s.salary, s.deadline, s.post_link, s.location)
+
+
+def test_a_file_is_exactly_one_array_of_objects(spark):
+    """Made-up file contents, with the titles and the number of rejects expected."""
+    files = [(b'[{"job":"a"}],"x":1', [], 1), (b'[{"job":"a"}],"v":[{"job":"b"}]', [], 1), (b'[{"job":"a"}],[{"job":"b"}]', [], 1),
+             (b'["{\\"job\\":\\"a\\"}",{"job":"b"}]', ["b"], 1), (b'[{"job":"a","salary":1.50},null,5]', ["a"], 2), (b"[]", [], 0), (b"", [], 0)]
+    df = spark.createDataFrame([(i, "s", "f", c) for i, (c, _, _) in enumerate(files)], "file_id long, source string, file string, content binary")
+    df = df.withColumn("crawled_at", F.current_timestamp())
+    good, bad = feed_scan(df).collect(), feed_scan_rejects(df).collect()
+    report = {r.file_id: r for r in feed_file_report(df).collect()}
+    for i, (_, titles, rejects) in enumerate(files):
+        assert [r.job for r in good if r.file_id == i] == titles
+        assert sum(r.file_id == i for r in bad) == rejects
+        assert report[i].postings == len(titles)
+    assert next(r.salary for r in good if r.file_id == 4) == "1.50"

@@ -4,6 +4,7 @@ Topic rows here are made up for the test.
 """
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,7 @@ def test_failure_between_sinks_recovers(spark, work):
     handlers = [P.store_handler(f"{work}/store"), fail_once, P.index_handler(f"{work}/index")]
     with pytest.raises(Exception):
         run_stream(P.decoded_stream(read_topic_stream(spark, topic, max_files_per_trigger=1)), handlers, f"{work}/cp")
+    assert state["failed"]
     P.topic_to_store_and_index(read_topic_stream(spark, topic, max_files_per_trigger=1), f"{work}/store",
                                f"{work}/index", f"{work}/rej", f"{work}/cp")
     assert P.read_store(spark, f"{work}/store").count() == 6
@@ -104,3 +106,21 @@ def test_raw_events_keep_undecodable(spark, work):
     assert [(r.fields, list(r.tags)) for r in rows] == [
         ({"k": "69"}, []), (None, ["_jsonparsefailure"]), (None, []), ({"k": "69"}, [])]
     assert len({r.event_id for r in rows}) == 4
+
+
+def _titles(spark, work):
+    return sorted(r.job_title for r in P.read_store(spark, f"{work}/store").collect())
+
+
+def test_copies_and_late_messages_without_state(spark, work):
+    """Copies in later batches count once; messages read out of order or days late all count."""
+    topic, day = f"{work}/topic", 86400
+    _append(spark, topic, [_msg(0, 5, b'{"job":"f"}'), _msg(0, 6, b'{"job":"g"}'), _msg(0, 6, b'{"job":"g"}')], "a")
+    run = lambda: P.topic_to_store(read_topic_stream(spark, topic), f"{work}/store", f"{work}/rej", f"{work}/cp", preview=False)
+    run()
+    _append(spark, topic, [_msg(0, 1, b'{"job":"b"}', seconds=-3 * day), _msg(0, 5, b'{"job":"f"}'), _msg(0, 7, b'{"job":"h"}'), _msg(1, 0, b'{"job":"a"}')], "b")
+    run()
+    _append(spark, topic, [_msg(0, 1, b'{"job":"b"}', seconds=-3 * day), _msg(0, 7, b'{"job":"h"}')], "c")
+    run()
+    assert _titles(spark, work) == ["a", "b", "f", "g", "h"]
+    assert not Path(work, "cp", "state").exists()
