@@ -71,10 +71,11 @@ def suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
 
 @lru_cache(maxsize=2)
 def _tables(samples: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Symbols of bytes, one transition table for all languages, and its roots.
+    """Symbols of bytes, one transition table for all languages, and where to begin.
 
     An entry is the next state's row; a negative one is the complement of the
-    row reached when a new phrase begins with this byte.
+    row reached when a new phrase begins with this byte. Each language has a last
+    state of no phrase, behind bytes that its sample lacks.
     """
     raw = [s.encode() for s in samples]
     symbol = np.zeros(256, np.int64)
@@ -85,16 +86,17 @@ def _tables(samples: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     tables, roots, base = [], [], 0
     for s in raw:
         following = suffix_automaton(symbol[np.frombuffer(s, np.uint8)].astype(np.uint8).tobytes())
-        first = np.zeros(width, np.int64)
+        lost = len(following)
+        first = np.full(width, lost)
         for c, t in following[0].items():
             first[c] = t
-        step = np.tile(~((first + base) * width), (len(following), 1))
+        step = np.tile(~((first + base) * width), (lost + 1, 1))
         for state, arcs in enumerate(following):
             for c, t in arcs.items():
                 step[state, c] = (t + base) * width
         tables.append(step.astype(np.int32))
-        roots.append(base * width)
-        base += len(following)
+        roots.append((base + lost) * width)
+        base += lost + 1
     return symbol, np.concatenate(tables).ravel(), np.array(roots), width
 
 
@@ -116,7 +118,7 @@ def phrase_counts(data: np.ndarray, offsets: np.ndarray, samples: tuple[str, ...
     symbols = symbol[data]
     live = np.searchsorted(-length, -np.arange(1, WINDOW + 1), "right")
     state = np.repeat(roots[:, None], len(start), axis=1).astype(np.int32)
-    count = np.ones(state.shape, np.int32)
+    count = np.zeros(state.shape, np.int32)
     for i in range(int(length[0]) if len(length) else 0):
         k = live[i]
         reached = step[state[:, :k] + symbols[start[:k] + i]]

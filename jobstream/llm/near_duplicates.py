@@ -174,4 +174,4 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     proposed = in_blocks(keyed, "key", "doc_id", CELL_ROWS).mapInArrow(signature_links(np.uint16, DISTANCE), "a long, b long")
     groups = confirmed_groups(proposed, documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), column_sets, PERCENT)
     labelled = distinct.drop("signature").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*kinds, F.coalesce("component", "doc_id").alias("component"))
-    return signed.drop("signature").join(labelled, kinds, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    return signed.drop("signature").join(labelled, kinds, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
