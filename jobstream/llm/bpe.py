@@ -38,6 +38,8 @@ END = "</w>"
 LETTER, DIGIT, OTHER, SPACE, ODD = range(5)
 #: Words of more bytes are spelt one by one.
 SHORT = 32
+#: Spelt words that are kept for the next slices; beyond that, all are forgotten.
+REMEMBERED = 200_000
 
 
 def _kinds() -> np.ndarray:
@@ -78,7 +80,9 @@ class Automaton:
         rules = [tuple(vocabulary[t] for t in (u, v, u + v)) for u, v in (m.split(" ") if isinstance(m, str) else m for m in merges)]
         self._number(vocabulary.values(), rules)
         self._follow(rules)
+        del self.grown, self.after
         self._spell({t: i for t, i in vocabulary.items() if t not in self.special})
+        self._forget()
 
     def _number(self, tokens, rules: list[tuple[int, int, int]]) -> None:
         """Number tokens so that all that grow from one by later merges are neighbours."""
@@ -180,13 +184,14 @@ class Automaton:
         Every beginning of a piece has one accepted path. Its last token is the
         one that ends there and that the state before it allows.
         """
-        whole = self.tokens((total[starts + sizes] - total[starts]) * down[starts], True)
+        hashes = (total[starts + sizes] - total[starts]) * down[starts]
+        whole = self.tokens(hashes, True)
         parts = [(np.flatnonzero(whole >= 0), whole[whole >= 0], np.ones((whole >= 0).sum(), np.int64))]
         rest = np.flatnonzero(whole < 0)
         short = rest[sizes[rest] <= SHORT]
         for k in range(0, len(short), 1 << 16):
             some = short[k : k + (1 << 16)]
-            parts.append((some, *self._short_paths(total, down, starts[some], sizes[some])))
+            parts.append((some, *self._known_paths(total, down, starts[some], sizes[some], hashes[some])))
         for k in rest[sizes[rest] > SHORT].tolist():
             found = self._long_path(total, down, int(starts[k]), int(sizes[k]))
             parts.append((np.array([k]), found, np.array([len(found)])))
@@ -199,6 +204,27 @@ class Automaton:
             ids[ranges(heads[where], n)] = found
         return ids, counts
 
+    def _forget(self) -> None:
+        self.seen, self.seen_at, self.seen_count, self.seen_ids = np.zeros(0, U64), *np.zeros((3, 0), np.int64)
+
+    def _known_paths(self, total: np.ndarray, down: np.ndarray, starts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_short_paths``, but only words that are new take their transitions."""
+        new = np.flatnonzero(~np.isin(hashes, self.seen))
+        if len(new):
+            ids, counts = self._short_paths(total, down, starts[new], sizes[new])
+            keys = np.concatenate([self.seen, hashes[new]])
+            order = np.argsort(keys, kind="stable")
+            self.seen = keys[order]
+            self.seen_at = np.concatenate([self.seen_at, len(self.seen_ids) + np.cumsum(counts) - counts])[order]
+            self.seen_count = np.concatenate([self.seen_count, counts])[order]
+            self.seen_ids = np.concatenate([self.seen_ids, ids])
+        at = np.searchsorted(self.seen, hashes)
+        counts = self.seen_count[at]
+        ids = self.seen_ids[ranges(self.seen_at[at], counts)]
+        if len(self.seen) > REMEMBERED:
+            self._forget()
+        return ids, counts
+
     def _long_path(self, total: np.ndarray, down: np.ndarray, start: int, size: int) -> np.ndarray:
         """Spell one long piece: all its tokens are looked up at once, then joined in order."""
         ends, sizes, tokens = [], [], []
@@ -322,7 +348,7 @@ class Automaton:
         return ids[ranges(heads[kind], counts[kind])], places[np.searchsorted(begin, offsets)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def automaton(definition: str) -> Automaton:
     """The compiled automaton of a vocabulary file's content, once per process."""
     return Automaton(definition)
@@ -331,7 +357,7 @@ def automaton(definition: str) -> Automaton:
 def column_ids(column: pa.Array, definition: str) -> Iterator[np.ndarray]:
     """Token ids of every text of an Arrow string column, in order."""
     machine = automaton(definition)
-    for _, data, offsets in text_slices(column, 4 << 20):
+    for _, data, offsets in text_slices(column):
         ids, at = machine.encode_slice(data, offsets)
         yield from np.split(ids, at[1:-1])
 
@@ -349,7 +375,7 @@ class Labels:
         return self.data[ranges(self.starts[ids], self.sizes[ids])].tobytes()[:-1]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _labels(definition: str) -> tuple[Labels, Labels]:
     names = automaton(definition).label
     return Labels({i: str(i) for i in names}), Labels(names)

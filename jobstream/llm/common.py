@@ -15,6 +15,10 @@ from jobstream.session import new_work_dir
 
 U64 = np.uint64
 BROADCAST_ROWS = 500_000
+#: One short of a power of two, to which tables of factors are rounded up.
+SLICE_BYTES = (1 << 20) - 1
+#: Text sent to a Python worker at once, so that two workers stay small.
+BATCH_BYTES, BATCH_SETTING = 8 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -29,12 +33,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, and let Python workers import this package from its folder.
 
     The latter serves sessions whose workers see the driver's source folder;
-    elsewhere the package is installed or shipped with ``--py-files``.
+    elsewhere the package is installed or shipped with ``--py-files``. Unless the
+    session says otherwise, workers get their rows in batches of 8 MB;
+    Arrow gives back memory that it no longer needs.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     source = str(Path(__file__).resolve().parents[2])
-    found = spark.sparkContext.environment.get("PYTHONPATH", "")
+    settings = spark.sparkContext.environment
+    found = settings.get("PYTHONPATH", "")
     if source not in found.split(os.pathsep):
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [source, found]))
+        settings["PYTHONPATH"] = os.pathsep.join(filter(None, [source, found]))
+    settings.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -55,7 +65,7 @@ def constants(n: int, seed: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=U64) * U64(0x9E3779B97F4A7C15) + U64(seed)) | U64(1)
 
 
-def text_slices(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into slices of about ``size`` bytes.
 
     Yields (first row, UTF-8 bytes, row offsets into them); a longer text is a

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import text_slices
+from jobstream.llm.common import SLICE_BYTES, text_slices
 
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 40, 800
 WINDOW = 1024
@@ -69,7 +69,7 @@ def suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
     return following
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tables(samples: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Symbols of bytes, one transition table for all languages, and where to begin.
 
@@ -147,7 +147,7 @@ def identify_language(documents: DataFrame, samples: dict[str, str]) -> DataFram
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, sure = [], []
-            for _, data, offsets in text_slices(batch["_lower"], 4 << 20):
+            for _, data, offsets in text_slices(batch["_lower"], 2 * SLICE_BYTES):
                 cost = phrase_counts(data, offsets, texts) * weight
                 least = cost.argmin(axis=1)
                 ranked = np.sort(cost, axis=1)

@@ -21,7 +21,7 @@ _POWERS: list[np.ndarray] = [np.ones(1, U64), np.ones(1, U64)]
 def powers(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least n of them."""
     if len(_POWERS[0]) < n:
-        size = 1 << int(n).bit_length()
+        size = 1 << (int(n) - 1).bit_length()
         for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, U64)
             steps[0] = 1
