@@ -80,3 +80,34 @@ WITH e AS (SELECT doc_id, sha256(json_object('company_name', company_name, 'post
 SELECT e.doc_id, e.expected_id, EXISTS (SELECT 1 FROM index_docs i WHERE i.doc_id = e.expected_id) AS taken
 FROM e WHERE e.doc_id <> e.expected_id
 """
+
+COMPACT_INDEX_LOG = """
+SELECT doc_id, company_name, post_link, job, salary, location, deadline, "timestamp", "partition", "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC,
+                                   batch_id DESC) AS n FROM index_log) t
+WHERE n = 1
+"""
+
+STORE_REJECTS_REPORT = """
+SELECT DISTINCT ON (job, batch_id, topic, "partition", "offset")
+       job, batch_id, topic, "partition", "offset", "timestamp", reason, "key", "value"
+FROM stream_rejects
+"""
+
+FEED_ELEMENTS_TO_TOPIC_LAG = f"""
+WITH sent AS (SELECT file_id, pos, min(m."timestamp") AS sent
+              FROM message_origins o JOIN {_MESSAGES} m USING (topic, "partition", "offset") GROUP BY file_id, pos)
+SELECT f.file_id, source, file, crawled_at, count(sent) AS published,
+       min(epoch_us(sent) - epoch_us(crawled_at)) AS first_lag_us,
+       max(epoch_us(sent) - epoch_us(crawled_at)) AS last_lag_us,
+       avg(epoch_us(sent) - epoch_us(crawled_at)) AS mean_lag_us
+FROM feed_files f LEFT JOIN sent s ON f.file_id = s.file_id GROUP BY ALL
+"""
+
+EXPIRE_POSTINGS = r"""
+SELECT doc_id, closes, coalesce(closes < DATE '2026-03-01', false) AS expired
+FROM (SELECT doc_id, CASE WHEN regexp_full_match(t, '\d\d-\d\d-\d{4}') THEN try_strptime(t, '%d-%m-%Y')
+                          WHEN regexp_full_match(t, '\d\d/\d\d/\d{4}') THEN try_strptime(t, '%d/%m/%Y')
+                          WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d') THEN try_strptime(t, '%Y-%m-%d') END::DATE AS closes
+      FROM (SELECT doc_id, regexp_replace(deadline, '^\s+|\s+$', '', 'g') AS t FROM index_docs) a) b
+"""
