@@ -119,15 +119,13 @@ def joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "i
     return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
 
 
-def in_blocks(df: DataFrame, key: str, item: str, most: int, weight=None, once: bool = False) -> DataFrame:
+def in_blocks(df: DataFrame, key: str, item: str, most: int, weight=None) -> DataFrame:
     """Bring the rows of a key together, in cells of bounded size.
 
     Groups whose rows (or summed ``weight``) exceed ``most`` are cut into
     blocks by a hash of ``item``. A row goes to every cell (lo, hi) of two
     blocks that holds its own: any two rows of a key still meet, and no task
-    has to hold more than two blocks. With ``once``, a block also has a cell
-    (lo = hi) of its own, where its rows can meet exactly once, and the column
-    ``own`` tells each row's block. Returns rows sorted by key, lo and hi.
+    has to hold more than two blocks. Returns rows sorted by key, lo and hi.
     """
     size = F.sum(weight) if weight is not None else F.count("*")
     large = saved(df.groupBy(key).agg(size.alias("_size")).where(F.col("_size") > most).select(key, F.ceil(F.col("_size") / most).cast("int").alias("_blocks")), "blocks")
@@ -135,10 +133,10 @@ def in_blocks(df: DataFrame, key: str, item: str, most: int, weight=None, once:
         joined(df, large, key, "left")
         .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
         .withColumn("own", F.pmod(F.xxhash64(item), "_blocks").cast("int"))
-        .withColumn("_other", F.explode(F.expr("if(_blocks = 1, array(0), " + ("sequence(0, _blocks - 1))" if once else "filter(sequence(0, _blocks - 1), x -> x <> own))"))))
+        .withColumn("_other", F.explode(F.expr("if(_blocks = 1, array(0), filter(sequence(0, _blocks - 1), x -> x <> own))")))
         .withColumn("lo", F.least("own", "_other"))
         .withColumn("hi", F.greatest("own", "_other"))
-        .drop("_blocks", "_other", *([] if once else ["own"]))
+        .drop("_blocks", "_other", "own")
         .repartition(key, "lo", "hi")
         .sortWithinPartitions(key, "lo", "hi")
     )

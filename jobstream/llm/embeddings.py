@@ -1,16 +1,16 @@
-"""Near-duplicate vectors by an inverted multi-index.
+"""Near-duplicate vectors by an exact join over a grid of cells.
 
 Unit vectors are cut into halves, and each half has a codebook of its own. A
-vector's cell is its pair of nearest codes, so a few codes span a fine grid. A
-search visits the cells of the grid in the order of their distance (the
-multi-sequence traversal) until it has seen enough of them to meet the target
-recall, which a sample of searches against all vectors measures beforehand.
-Every vector met is compared exactly.
+vector's cell is its pair of nearest codes, so a few codes span a fine grid. The
+planes between codes tell how far a vector is from each other cell at least;
+it meets the vectors of every cell that is near enough to hold a link, so none
+is missed. Every pair that meets is compared exactly. Vectors without any
+structure are near most cells, and then the work grows with the square of the
+largest label.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import in_blocks, run_starts, runs, saved
+from jobstream.llm.common import joined, run_starts, runs, saved
 from jobstream.llm.components import connected_components
 
 LEAST = 0.93
-RECALL = 0.999
-#: Vectors that a cell should hold, and bounds on what is fitted on a sample.
-CELL, MOST_CODES, SAMPLE_A_CODE, SEARCHES = 100, 1024, 64, 500
-MOST_ROWS = 2_000
+#: Vectors that are compared as a block, and bounds on what is fitted on a sample.
+MOST_ROWS, MOST_CODES, SAMPLE_A_CODE = 2_000, 1024, 64
+#: Allowance for rounding in squared distances, and numbers held at once.
+SLACK, AT_ONCE = 1e-6, 1 << 22
 
 
 def codebook(points: np.ndarray, size: int) -> np.ndarray:
@@ -43,50 +43,30 @@ def _distances(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] - 2 * points @ codes.T + (codes**2).sum(axis=1)[None, :]
 
 
-def traversal(first: np.ndarray, second: np.ndarray, most: int) -> list[int]:
-    """Cells of the grid by rising sum of two distances: the multi-sequence order."""
-    a, b = first.argsort(kind="stable"), second.argsort(kind="stable")
-    waiting, seen, cells = [(first[a[0]] + second[b[0]], 0, 0)], {(0, 0)}, []
-    while waiting and len(cells) < most:
-        _, i, j = heapq.heappop(waiting)
-        cells.append(int(a[i]) * len(second) + int(b[j]))
-        for x, y in ((i + 1, j), (i, j + 1)):
-            if x < len(a) and y < len(b) and (x, y) not in seen:
-                seen.add((x, y))
-                heapq.heappush(waiting, (first[a[x]] + second[b[y]], x, y))
-    return cells
+def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _vectors(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64)
+def _reach(points: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest code, and the least squared distance to the points of every code."""
+    away = _distances(points, codes)
+    own = away.argmin(axis=1)
+    apart = np.stack([np.sqrt(((codes - c) ** 2).sum(axis=1)) for c in codes])[own]
+    ahead = away - away.min(axis=1)[:, None]
+    return own, np.divide(ahead, 2 * apart, out=np.zeros_like(ahead), where=apart > SLACK) ** 2
 
 
-def _halves(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    half = vectors.shape[1] // 2
-    return _distances(vectors[:, :half], books[0]), _distances(vectors[:, half:], books[1])
-
-
-def _visits(vectors: DataFrame, searches: DataFrame, books: tuple[np.ndarray, np.ndarray], least: float) -> int:
-    """How many cells a search must visit so that a sample finds its true links."""
-    asked = searches.collect()
-    labels, sample = np.array([r.label for r in asked]), np.array([r.unit for r in asked], np.float64)
-    cells = len(books[0]) * len(books[1])
-    place = np.argsort(np.array([traversal(a, b, cells) for a, b in zip(*_halves(sample, books), strict=True)]), axis=1)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                units = _vectors(batch["unit"])
-                first, second = _halves(units, books)
-                cell = first.argmin(axis=1) * len(books[1]) + second.argmin(axis=1)
-                x, y = np.nonzero((sample @ units.T >= least) & (labels[:, None] == batch["label"].to_numpy()[None, :]))
-                total += np.bincount(place[x, cell[y]], minlength=cells)
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["visit", "links"])
-
-    found = vectors.mapInArrow(count, "visit long, links long").groupBy("visit").agg(F.sum("links").alias("links")).toPandas().sort_values("visit")
-    reached = found["links"].cumsum() / max(1, found["links"].sum())
-    return 1 + int(found["visit"][reached >= RECALL].iloc[0]) if len(found) else 1
+def near_cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], least: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each unit vector's cell, and all cells that can hold a vector of cosine ``least`` to it."""
+    half, wide = vectors.shape[1] // 2, len(books[1])
+    (a, first), (b, second) = _reach(vectors[:, :half], books[0]), _reach(vectors[:, half:], books[1])
+    cells, step = [], max(1, AT_ONCE // (len(books[0]) * wide))
+    for at in range(0, len(vectors), step):
+        total = first[at : at + step, :, None] + second[at : at + step, None, :]
+        cells += [np.flatnonzero(t <= 2 - 2 * least + SLACK) for t in total]
+    return a * wide + b, cells
 
 
 def near_vectors(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
@@ -99,9 +79,9 @@ def near_vectors(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
     n_links`` (other vectors linked directly), ``component_id`` (smallest vec_id
     reachable, itself included) and ``kept`` (the vector is that one).
 
-    Equal vectors count as one until the end. Cells with very many vectors are
-    compared in blocks, and each task returns counts and a spanning forest,
-    never all its links.
+    All links are found. Equal vectors count as one until the end. Cells with very
+    many vectors are compared in blocks, and each task returns counts and a
+    spanning forest, never all its links.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
@@ -109,7 +89,8 @@ def near_vectors(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
     rows = saved(rows.withColumn("unit", F.when(usable, F.transform("v", lambda x: x / norm))).drop("v"), "vectors")
     known = rows.where("unit is not null")
     kinds = saved(known.groupBy("label", "unit").agg(F.min("vec_id").alias("kind"), F.count("*").alias("copies")), "kinds")
-    links = [_linked(kinds.where(F.size("unit") == r.n), r.n, r["count"], least) for r in kinds.groupBy(F.size("unit").alias("n")).count().collect()]
+    widths = kinds.groupBy("label", F.size("unit").alias("n")).count().groupBy("n").agg(F.sum("count").alias("all"), F.max("count").alias("most"))
+    links = [_linked(kinds.where(F.size("unit") == r.n), r.n, r["all"], r.most, least) for r in widths.collect()]
     found = links[0] if links else kinds.select("kind", F.col("kind").alias("b"), F.lit(0).cast("long").alias("n")).limit(0)
     for more in links[1:]:
         found = found.union(more)
@@ -123,57 +104,57 @@ def near_vectors(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
-def _linked(kinds: DataFrame, width: int, count: int, least: float) -> DataFrame:
-    """Links of vectors of one length: ``kind, b, n``, a forest and partial counts."""
-    size = int(min(MOST_CODES, max(1, (count / CELL / 10) ** 0.5)))
-    order = F.xxhash64("kind")
-    share = min(1.0, 2 * SAMPLE_A_CODE * size / count)
-    sample = np.array([r.unit for r in kinds.where(F.pmod(order, F.lit(1 << 20)) <= int(share * (1 << 20))).select("unit").limit(SAMPLE_A_CODE * size).collect()], np.float64).reshape(-1, width)
-    if not len(sample):
-        sample = np.array([kinds.first().unit], np.float64)
+def _linked(kinds: DataFrame, width: int, count: int, most: int, least: float) -> DataFrame:
+    """Links of vectors of one length: ``kind, b, n``, a forest and partial counts.
+
+    ``count`` is the number of vectors, ``most`` that of the largest label.
+    """
+    size = int(min(MOST_CODES, max(1, (most / MOST_ROWS) ** 0.5)))
+    sample = np.zeros((1, width))
+    if size > 1:
+        share = min(1.0, 2 * SAMPLE_A_CODE * size / count)
+        chosen = kinds.where(F.pmod(F.xxhash64("kind"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("unit").limit(SAMPLE_A_CODE * size)
+        sample = np.array([r.unit for r in chosen.collect()] or sample, np.float64)
     size = min(size, len(sample))
     books = codebook(sample[:, : width // 2], size), codebook(sample[:, width // 2 :], size)
-    visits = _visits(kinds, kinds.orderBy(order).limit(SEARCHES), books, least - 1e-9)
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cells = [traversal(a, b, visits) for a, b in zip(*_halves(_vectors(batch["unit"]), books), strict=True)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], [*batch.schema.names, "cells"])
+                home, cells = near_cells(_vectors(batch["unit"]), books, least)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int64()), pa.array(cells, pa.list_(pa.int64()))], [*batch.schema.names, "home", "cells"])
 
-    visiting = kinds.mapInArrow(visit, "label long, unit array<double>, kind long, copies long, cells array<int>")
-    placed = visiting.select("*", F.posexplode("cells").alias("nth", "cell")).withColumn("key", F.xxhash64("label", "cell"))
-    cells = in_blocks(placed, "key", "kind", MOST_ROWS, once=True)
-    return cells.mapInArrow(lambda batches: _compared(batches, least), "kind long, b long, n long")
+    placed = kinds.mapInArrow(place, "label long, unit array<double>, kind long, copies long, home long, cells array<long>")
+    blocks = saved(placed.groupBy("label", F.col("home").alias("cell")).agg(F.ceil(F.count("*") / MOST_ROWS).alias("blocks")), "blocks")
+    block = lambda cell, part: F.shiftleft(cell, 32) + part
+    own = joined(placed, blocks.withColumnsRenamed({"cell": "home", "blocks": "parts"}), ["label", "home"])
+    own = own.select("label", "unit", "kind", "copies", block(F.col("home"), F.pmod(F.xxhash64("kind"), "parts")).alias("own"), F.explode("cells").alias("cell"))
+    met = joined(own, blocks, ["label", "cell"]).withColumn("part", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    other = block(F.col("cell"), F.col("part"))
+    pairs = met.select("label", F.least("own", other).alias("lo"), F.greatest("own", other).alias("hi"), "own", "kind", "copies", "unit")
+    pairs = pairs.repartition("label", "lo", "hi").sortWithinPartitions("label", "lo", "hi")
+    return pairs.mapInArrow(lambda batches: _compared(batches, least), "kind long, b long, n long")
 
 
 def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Exact cosines within each cell; a pair counts in one cell only.
-
-    A search meets the vectors that live in the cell. Two vectors may find each
-    other in both their cells; then the cell of the smaller one counts.
-    """
-    for rows in runs(batches, ["key", "lo", "hi"]):
-        starts = np.append(run_starts(rows, ["key", "lo", "hi"]), rows.num_rows).tolist()
+    """Exact cosines between two blocks, or within one; every pair meets once."""
+    for rows in runs(batches, ["label", "lo", "hi"]):
+        starts = np.append(run_starts(rows, ["label", "lo", "hi"]), rows.num_rows).tolist()
         out: list[tuple[int, int | None, int]] = []
         for begin, end in zip(starts, starts[1:], strict=False):
             part = rows.slice(begin, end - begin)
-            home = part["nth"].to_numpy() == 0
-            if end - begin < 2 or not home.any():
+            ids, copies, own = (part[c].to_numpy() for c in ("kind", "copies", "own"))
+            lo, hi = part["lo"][0].as_py(), part["hi"][0].as_py()
+            left, right = np.flatnonzero(own == lo), np.flatnonzero(own == hi)
+            if not len(left) or not len(right):
+                continue
+            units = _vectors(part["unit"])
+            x, y = np.nonzero(units[left] @ units[right].T >= least)
+            x, y = left[x], right[y]
+            if lo == hi:
+                x, y = x[x < y], y[x < y]
+            if not len(x):
                 continue
-            ids, copies, label = (part[c].to_numpy() for c in ("kind", "copies", "label"))
-            units, cells = _vectors(part["unit"]), np.array(part["cells"].to_pylist())
-            block = part["own"].to_numpy()
-            apart = part["lo"][0].as_py() != part["hi"][0].as_py()
-            near = (units @ units[home].T >= least) & (label[:, None] == label[home][None, :])
-            x, y = np.nonzero(near)
-            y = np.flatnonzero(home)[y]
-            good = (block[x] != block[y]) if apart else (x != y)
-            x, y = x[good], y[good]
-            both = home[x]
-            back = (cells[y] == cells[x, 0][:, None]).any(axis=1)
-            keep = np.where(both | back, ids[x] < ids[y], True)
-            x, y = x[keep], y[keep]
             n = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
             group = np.arange(len(ids))
             while True:

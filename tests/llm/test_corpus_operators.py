@@ -196,11 +196,27 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].component_id == i and not found[i].n_links for i in found if i not in good) and len(found) == len(rows)
 
 
-def test_cells_are_visited_in_order():
+def test_rare_links_are_found_beside_a_large_group(spark):
+    """Pairs right above the limit, among thousands of others and one group of alike vectors."""
     rng = np.random.default_rng(5)
-    first, second = rng.random(6), rng.random(7)
-    sums = (first[:, None] + second[None, :]).ravel()
-    assert np.allclose(sums[embeddings.traversal(first, second, 42)], np.sort(sums))
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    others, ends = unit(rng.normal(size=(9000, 32))), unit(rng.normal(size=(300, 32)))
+    aside = rng.normal(size=ends.shape)
+    aside = unit(aside - (aside * ends).sum(axis=1)[:, None] * ends)
+    alike = unit(unit(rng.normal(size=32)) + rng.normal(scale=0.01, size=(400, 32)))
+    vectors = np.concatenate([ends, 0.932 * ends + (1 - 0.932**2) ** 0.5 * aside, alike, others])
+    expected = np.concatenate([(vectors[i : i + 1000] @ vectors.T >= 0.93).sum(axis=1) - 1 for i in range(0, len(vectors), 1000)])
+    found = embeddings.near_vectors(spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int"))
+    assert [r.n_links for r in found.orderBy("vec_id").collect()] == expected.tolist() and expected[:600].min() == 1
+
+
+def test_near_cells_hold_every_link():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(40, 8))[rng.integers(0, 40, 1500)] + rng.normal(scale=0.3, size=(1500, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    home, cells = embeddings.near_cells(vectors, (embeddings.codebook(vectors[:, :4], 9), embeddings.codebook(vectors[:, 4:], 9)), 0.93)
+    x, y = np.nonzero(vectors @ vectors.T >= 0.93)
+    assert all(home[b] in cells[a] for a, b in zip(x, y, strict=True)) and np.mean([len(c) for c in cells]) < 40
 
 
 def test_url_rules(spark):
