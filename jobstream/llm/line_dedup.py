@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from jobstream.llm.bpe import ranges
 from jobstream.llm.common import U64, constants, in_blocks, joined, mix, saved, text_slices
 from jobstream.llm.near_duplicates import CELL_ROWS, confirmed_groups, signature_links
-from jobstream.llm.shingles import FOLDED_BYTE, prefix_sums
+from jobstream.llm.shingles import FOLDED_BYTE, SPACE, prefix_sums
 
 WIDTH, BANDS, ROWS = 9, 8, 4
 PERCENT = 80
-#: Shorter lines repeat in any text and are left alone.
+#: Shorter lines hold too few strings to compare; only their exact copies repeat.
 LEAST_BYTES = 20
 #: Of 16 minima outside the shared band, how many may differ.
 DISTANCE = 10
@@ -44,11 +44,12 @@ def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return at, stop, text, np.arange(len(at)) - first[text]
 
 
-def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Bounds, text, place and hash of the lines that count; A-Z equal a-z."""
+def _lines(data: np.ndarray, offsets: np.ndarray, least: int = LEAST_BYTES) -> tuple[np.ndarray, ...]:
+    """Bounds, text, place and hash of the lines of enough bytes that are not blank; A-Z equal a-z."""
     start, end, text, place = line_bounds(data, offsets)
-    long = end - start >= LEAST_BYTES
-    start, end, text, place = start[long], end[long], text[long], place[long]
+    filled = np.append(0, np.cumsum(~SPACE[data]))
+    good = (end - start >= least) & (filled[end] > filled[start])
+    start, end, text, place = start[good], end[good], text[good], place[good]
     total, down = prefix_sums(data, FOLDED_BYTE)
     return start, end, text, place, mix((total[end] - total[start]) * down[start]).view(np.int64), total, down
 
@@ -56,7 +57,7 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_slices(batch["text"]):
-            _, _, text, place, line, _, _ = _lines(data, offsets)
+            _, _, text, place, line, _, _ = _lines(data, offsets, 1)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text + row)), pa.array(place.astype(np.int32)), pa.array(line)], ["doc_id", "place", "line"])
 
 
@@ -116,9 +117,10 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
 
     ``documents`` needs ``doc_id`` and ``text``; other columns pass through,
     except ``removed_lines``, which is replaced by the number of lines taken out.
-    Lines are parted by line feeds; those under 20 bytes stay. Lines are alike
-    if the Jaccard similarity of their strings is at least 0.8. Of each group the
-    line of the smallest doc_id, and there the first, stays. Repeated rows count
+    Lines are parted by line feeds; blank ones stay. Lines are alike if they are
+    equal but for the case of A-Z or, from 20 bytes on, if the Jaccard similarity of
+    their strings is at least 0.8. Of each group the line of the smallest doc_id,
+    and there the first, stays. Repeated rows count
     as one document and keep the same lines. Null texts and rows without doc_id
     stay as they are. A document may end up with an empty text.
     """

@@ -10,7 +10,7 @@ import pyarrow as pa
 from jobstream.llm.common import U64, constants, mix, text_slices
 
 WORDS = 5
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
 EXACT_BYTE = constants(256, 11)
 FOLDED_BYTE = EXACT_BYTE[_LOWER]
@@ -36,7 +36,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """
     n = len(data)
     inside = np.zeros(n + 1, bool)
-    inside[:n] = ~_SPACE[data]
+    inside[:n] = ~SPACE[data]
     begins = np.zeros(n + 1, bool)
     begins[offsets] = True
     first = inside.copy()

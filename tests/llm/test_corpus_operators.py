@@ -153,11 +153,17 @@ def test_repeated_lines_go_once(spark):
     near = lines[1].replace(lines[1].split()[5], "edited", 1) + " more"
     rows = [(1, f"{lines[0]}\nshort\n{lines[1]}"), (2, f"{lines[2]}\nshort\n{lines[0].upper()}"), (3, near), (4, f"{lines[3]}\r\n\n{lines[3]}"), (5, None), (6, ""), (None, lines[0])]
     found = {r.doc_id: (r.text, r.removed_lines, r.line) for r in line_dedup.deduplicate_lines(spark.createDataFrame([(*r, 7) for r in [*rows, rows[0]]], "doc_id long, text string, line int")).collect()}
-    assert found[1] == (rows[0][1], 0, 7) and found[2] == (f"{lines[2]}\nshort", 1, 7)
+    assert found[1] == (rows[0][1], 0, 7) and found[2] == (lines[2], 2, 7)
     assert found[3] == ("", 1, 7) and found[5][0] is None and found[6][0] == "" and found[None][0] == lines[0]
     assert found[4][0].startswith(lines[3])
 
 
+def test_short_lines_go_only_as_exact_copies(spark):
+    rows = [(1, "Menu\n\n \nitem 1\nx"), (2, "menu\n\n \nitem 2\nX\nmenu"), (3, "item 1")]
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, rows[0][1], 0), (2, "\n \nitem 2", 3), (3, "", 1)]
+
+
 def test_archives_round_trip(spark):
     html = "<p>" + "long enough to refer to " * 20
     rows = [(3, "http://a.example/x y\n", html), (1, None, html), (2, "u", None), (5, "u", "small"), (6, "u", "small"), (None, "u", html), (7, "é", "\x00é" * 70000)]
