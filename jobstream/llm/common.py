@@ -119,16 +119,18 @@ def joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "i
     return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
 
 
-def in_blocks(df: DataFrame, key: str, item: str, most: int, weight=None) -> DataFrame:
+def in_blocks(df: DataFrame, key: str, item: str, most: int, weight=None, counted: DataFrame | None = None) -> DataFrame:
     """Bring the rows of a key together, in cells of bounded size.
 
     Groups whose rows (or summed ``weight``) exceed ``most`` are cut into
     blocks by a hash of ``item``. A row goes to every cell (lo, hi) of two
     blocks that holds its own: any two rows of a key still meet, and no task
-    has to hold more than two blocks. Returns rows sorted by key, lo and hi.
+    has to hold more than two blocks. The sizes may come from ``counted``, a sample
+    whose ``weight`` makes up for the rows left out; all rows of ``df`` still meet.
+    Returns rows sorted by key, lo and hi.
     """
     size = F.sum(weight) if weight is not None else F.count("*")
-    large = saved(df.groupBy(key).agg(size.alias("_size")).where(F.col("_size") > most).select(key, F.ceil(F.col("_size") / most).cast("int").alias("_blocks")), "blocks")
+    large = saved((df if counted is None else counted).groupBy(key).agg(size.alias("_size")).where(F.col("_size") > most).select(key, F.ceil(F.col("_size") / most).cast("int").alias("_blocks")), "blocks")
     return (
         joined(df, large, key, "left")
         .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))

@@ -1,15 +1,19 @@
 """Removing lines that repeat, exactly or nearly, across all documents.
 
-A line is the set of its strings of nine bytes. MinHash signatures of 32 minima
-are cut into eight bands of four; lines that share a band and about half of 16
-other minima are candidates (at a similarity of 0.8, 99.7 % of the true links).
-Exact Jaccard similarities confirm the links, a distributed union-find turns
-them into groups, and the first line of each group stays.
+A line is the set of its strings of five bytes. At a similarity of 0.7, a line
+may differ from another in one letter from 33 bytes on, and in a word of five
+letters from 55 bytes on. MinHash signatures of 48 minima are laid out as a
+grid and cut into 24 bands of four, along its rows and along its columns; lines
+that share a band and about half of 16 other minima are candidates. That finds
+99.3 % of the true links at a similarity of 0.7, and 99.9 % at 0.75. Exact
+Jaccard similarities confirm the links, a distributed union-find turns them into
+groups, and the first line of each group stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +25,19 @@ from jobstream.llm.common import U64, constants, in_blocks, joined, mix, saved,
 from jobstream.llm.near_duplicates import CELL_ROWS, confirmed_groups, signature_links
 from jobstream.llm.shingles import FOLDED_BYTE, SPACE, prefix_sums
 
-WIDTH, BANDS, ROWS = 9, 8, 4
-PERCENT = 80
+WIDTH, PLACES, ROWS = 5, 48, 4
+PERCENT = 70
 #: Shorter lines hold too few strings to compare; only their exact copies repeat.
 LEAST_BYTES = 20
 #: Of 16 minima outside the shared band, how many may differ.
 DISTANCE = 10
-_FACTORS = constants(BANDS * ROWS, 41)
+_FACTORS = constants(PLACES, 41)
+_GRID = np.arange(PLACES)
+#: The minima of each band, and those that are compared beside it.
+_BANDS = np.concatenate([_GRID.reshape(-1, ROWS), _GRID.reshape(ROWS, -1).T])
+_OTHERS = np.stack([np.setdiff1d(_GRID, band)[:16] for band in _BANDS])
+#: Bands that are shuffled at once, and one line in how many tells how often their keys occur.
+BANDS_AT_ONCE, COUNTED = 8, 16
 
 
 def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +72,7 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """16 bits of each of 32 minima, for each line that is new in its slice."""
+    """16 bits of each of 48 minima, for each line that is new in its slice."""
     for batch in batches:
         for _, data, offsets in text_slices(batch["text"], 1 << 18):
             start, end, _, _, line, total, down = _lines(data, offsets)
@@ -70,9 +80,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(line):
                 size = end[first] - start[first] - WIDTH + 1
                 at = ranges(start[first], size)
-                values = mix((total[at + WIDTH] - total[at]) * down[at])
+                values = (mix((total[at + WIDTH] - total[at]) * down[at]) >> U64(32)).astype(np.uint32)
                 heads = np.cumsum(size) - size
-                least = np.stack([mix(np.minimum.reduceat(values * f, heads)) >> U64(48) for f in _FACTORS], axis=1)
+                least = np.stack([mix(np.minimum.reduceat(values * f, heads).astype(U64)) >> U64(48) for f in _FACTORS.astype(np.uint32)], axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(line), _binary(least.astype(np.uint16))], ["doc_id", "minima"])
 
 
@@ -83,14 +93,27 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Eight rows for each line: the key of a band, and 16 other minima."""
-    for batch in batches:
-        least = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
-        bands = np.ascontiguousarray(least).view(U64)
-        keys = [mix(bands[:, band] + U64(band + 1) * _FACTORS[0]) for band in range(BANDS)]
-        others = [least[:, np.arange((band + 1) * ROWS, (band + 5) * ROWS) % (BANDS * ROWS)].astype(np.uint8) for band in range(BANDS)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(batch["doc_id"].to_numpy(), BANDS)), _binary(np.concatenate(others))], ["key", "doc_id", "signature"])
+def _banded(signed: DataFrame, bands: range) -> DataFrame:
+    """A row for each of some bands of each line: the band's key, and 16 other minima."""
+
+    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint16).reshape(-1, PLACES)
+            keys = [mix(np.ascontiguousarray(least[:, _BANDS[k]]).view(U64)[:, 0] + U64(k + 1) * _FACTORS[0]) for k in bands]
+            others = [least[:, _OTHERS[k]].astype(np.uint8) for k in bands]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(batch["doc_id"].to_numpy(), len(bands))), _binary(np.concatenate(others))], ["key", "doc_id", "signature"])
+
+    return signed.mapInArrow(band, "key long, doc_id long, signature binary")
+
+
+def _proposed(signed: DataFrame) -> DataFrame:
+    """Links between lines that share a band; a few bands at a time, to keep shuffles small."""
+    counted, links = signed.where(F.pmod("doc_id", F.lit(COUNTED)) == 0), []
+    for first in range(0, len(_BANDS), BANDS_AT_ONCE):
+        bands = range(first, min(first + BANDS_AT_ONCE, len(_BANDS)))
+        cells = in_blocks(_banded(signed, bands), "key", "doc_id", CELL_ROWS, F.lit(COUNTED), _banded(counted, bands))
+        links.append(saved(cells.mapInArrow(signature_links(np.uint8, DISTANCE), "a long, b long"), "proposed"))
+    return reduce(DataFrame.union, links)
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +127,7 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def line_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct nine-byte strings of each line."""
+    """The sorted distinct five-byte strings of each line."""
     for _, data, offsets in text_slices(column):
         total, down = prefix_sums(data, FOLDED_BYTE)
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
@@ -119,7 +142,7 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     except ``removed_lines``, which is replaced by the number of lines taken out.
     Lines are parted by line feeds; blank ones stay. Lines are alike if they are
     equal but for the case of A-Z or, from 20 bytes on, if the Jaccard similarity of
-    their strings is at least 0.8. Of each group the line of the smallest doc_id,
+    their strings is at least 0.7. Of each group the line of the smallest doc_id,
     and there the first, stays. Repeated rows count
     as one document and keep the same lines. Null texts and rows without doc_id
     stay as they are. A document may end up with an empty text.
@@ -127,10 +150,8 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     known = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
     lines = saved(known.mapInArrow(_listed, f"doc_id {kind}, place int, line long"), "lines")
-    signed = saved(known.mapInArrow(_signed, "doc_id long, minima binary"), "signatures")
-    banded = signed.mapInArrow(_banded, "key long, doc_id long, signature binary")
-    proposed = in_blocks(banded, "key", "doc_id", CELL_ROWS).mapInArrow(signature_links(np.uint8, DISTANCE), "a long, b long")
-    groups = saved(confirmed_groups(proposed, known.mapInArrow(_line_texts, "doc_id long, text string"), line_sets, PERCENT).toDF("line", "component"), "groups")
+    signed = saved(known.mapInArrow(_signed, "doc_id long, minima binary").dropDuplicates(["doc_id"]), "signatures")
+    groups = saved(confirmed_groups(_proposed(signed), known.mapInArrow(_line_texts, "doc_id long, text string"), line_sets, PERCENT).toDF("line", "component"), "groups")
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
     heads = groups.select("component").distinct().withColumn("line", F.col("component"))
     alike = joined(first, groups.unionByName(heads), "line", "left").where("n > 1 or component is not null")

@@ -158,6 +158,18 @@ def test_repeated_lines_go_once(spark):
     assert found[4][0].startswith(lines[3])
 
 
+def test_lines_with_a_small_edit_are_near(spark):
+    """One letter or one word changed in lines of ordinary length, and lines that only share words."""
+    rng = random.Random(7)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    lines = [" ".join(word(5) for _ in range(n)) for n in [6] * 40 + [11] * 40]
+    edits = [x[:14] + "#" + x[15:] for x in lines[:40]] + [x[:30] + word(5) + x[35:] for x in lines[40:]]
+    others = [" ".join(x.split()[::2] + [word(5) for _ in x.split()[::2]]) for x in lines]
+    found = line_dedup.deduplicate_lines(spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(edits)), (3, "\n".join(others))], "doc_id long, text string")).collect()
+    removed = {r.doc_id: r.removed_lines for r in found}
+    assert removed[1] == removed[3] == 0 and removed[2] >= 78
+
+
 def test_short_lines_go_only_as_exact_copies(spark):
     rows = [(1, "Menu\n\n \nitem 1\nx"), (2, "menu\n\n \nitem 2\nX\nmenu"), (3, "item 1")]
     found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
