@@ -142,3 +142,11 @@ def in_blocks(df: DataFrame, key: str, item: str, most: int, weight=None, counte
         .repartition(key, "lo", "hi")
         .sortWithinPartitions(key, "lo", "hi")
     )
+
+
+def free_name(taken: Iterable[str], name: str) -> str:
+    """A column name like ``name`` that is not taken; Spark ignores case."""
+    used = {c.lower() for c in taken}
+    while name.lower() in used:
+        name = f"_{name}"
+    return name
