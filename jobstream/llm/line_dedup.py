@@ -4,10 +4,14 @@ A line is the set of its strings of five bytes. At a similarity of 0.7, a line
 may differ from another in one letter from 33 bytes on, and in a word of five
 letters from 55 bytes on. MinHash signatures of 48 minima are laid out as a
 grid and cut into 24 bands of four, along its rows and along its columns; lines
-that share a band and about half of 16 other minima are candidates. That finds
-99.3 % of the true links at a similarity of 0.7, and 99.9 % at 0.75. Exact
-Jaccard similarities confirm the links, a distributed union-find turns them into
+that share a band and 7 of 16 other minima are candidates. That finds 99.2 % of
+the true links at a similarity of 0.7, and 99.9 % at 0.75. Exact Jaccard
+similarities confirm the links, a distributed union-find turns them into
 groups, and the first line of each group stays.
+
+Band keys travel in packed records, many to a row: a task deals the records of its
+lines out to parts by key, and each part is sorted and compared as a whole. Keys of
+very many lines are cut into blocks, of which any two meet in a part of their own.
 """
 
 from __future__ import annotations
@@ -21,23 +25,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstream.llm.bpe import ranges
-from jobstream.llm.common import U64, constants, in_blocks, joined, mix, saved, text_slices
-from jobstream.llm.near_duplicates import CELL_ROWS, confirmed_groups, signature_links
-from jobstream.llm.shingles import FOLDED_BYTE, SPACE, prefix_sums
+from jobstream.llm.common import U64, constants, joined, mix, saved, text_slices
+from jobstream.llm.near_duplicates import confirmed_groups, signature_links
+from jobstream.llm.shingles import FOLDED_BYTE, SPACE, linked_forest, prefix_sums
 
 WIDTH, PLACES, ROWS = 5, 48, 4
 PERCENT = 70
 #: Shorter lines hold too few strings to compare; only their exact copies repeat.
 LEAST_BYTES = 20
 #: Of 16 minima outside the shared band, how many may differ.
-DISTANCE = 10
+DISTANCE = 9
+#: Of all minima, how many must agree before two lines of a large family are compared in full.
+AGREEING, LARGE_FAMILY = 23, 24
 _FACTORS = constants(PLACES, 41)
 _GRID = np.arange(PLACES)
-#: The minima of each band, and those that are compared beside it.
+#: The minima of each band, and those that are compared beside it, spread over the rest.
 _BANDS = np.concatenate([_GRID.reshape(-1, ROWS), _GRID.reshape(ROWS, -1).T])
-_OTHERS = np.stack([np.setdiff1d(_GRID, band)[:16] for band in _BANDS])
-#: Bands that are shuffled at once, and one line in how many tells how often their keys occur.
-BANDS_AT_ONCE, COUNTED = 8, 16
+_OTHERS = np.stack([np.roll(np.setdiff1d(_GRID, band), -11 * k)[:16] for k, band in enumerate(_BANDS)])
+#: Bands that are shuffled at once, to keep shuffles small.
+BANDS_AT_ONCE = 8
+RECORD = np.dtype([("key", np.int64), ("line", np.int64), ("others", np.uint8, 16)])
+#: Records of a part; lines of a block of a frequent key; one line in how many is counted to find such keys.
+PART_RECORDS, BLOCK_LINES, COUNTED = 250_000, 20_000, 64
+#: Bound of the number of frequent keys, which every task gets.
+FREQUENT_KEYS = 1_000_000
 
 
 def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,26 +75,39 @@ def _lines(data: np.ndarray, offsets: np.ndarray, least: int = LEAST_BYTES) -> t
     return start, end, text, place, mix((total[end] - total[start]) * down[start]).view(np.int64), total, down
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of texts, where its lines stand, and the signatures of those that are long enough.
+
+    The latter are listed once a slice, with 16 bits of each of their 48 minima.
+    """
     for batch in batches:
-        for row, data, offsets in text_slices(batch["text"]):
-            _, _, text, place, line, _, _ = _lines(data, offsets, 1)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text + row)), pa.array(place.astype(np.int32)), pa.array(line)], ["doc_id", "place", "line"])
+        for row, data, offsets in text_slices(batch["text"], 1 << 18):
+            start, end, text, place, line, total, down = _lines(data, offsets, 1)
+            owner = batch["doc_id"].take(pa.array(text + row))
+            known, first = np.unique(line, return_index=True)
+            long = end[first] - start[first] >= LEAST_BYTES
+            first = np.sort(first[long])
+            # Bounds of a line's strings; what lies between two lines is passed over.
+            bounds = np.stack([start[first], end[first] - WIDTH + 1], axis=1).ravel()
+            strings = np.append(mix((total[WIDTH:] - total[:-WIDTH]) * down[: max(0, len(total) - WIDTH)]), U64(0)) if len(first) else total
+            packed = [place.astype(np.int32), line, line[first], minima(strings, bounds)[::2]]
+            columns = [pa.ListArray.from_arrays(pa.array([0, len(owner)], pa.int32()), owner), *(pa.array([x.tobytes()], pa.binary()) for x in packed)]
+            yield pa.RecordBatch.from_arrays(columns, ["owners", "places", "found", "lines", "minima"])
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """16 bits of each of 48 minima, for each line that is new in its slice."""
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Document, place and hash of every line of the scanned slices."""
     for batch in batches:
-        for _, data, offsets in text_slices(batch["text"], 1 << 18):
-            start, end, _, _, line, total, down = _lines(data, offsets)
-            line, first = np.unique(line, return_index=True)
-            if len(line):
-                size = end[first] - start[first] - WIDTH + 1
-                at = ranges(start[first], size)
-                values = (mix((total[at + WIDTH] - total[at]) * down[at]) >> U64(32)).astype(np.uint32)
-                heads = np.cumsum(size) - size
-                least = np.stack([mix(np.minimum.reduceat(values * f, heads).astype(U64)) >> U64(48) for f in _FACTORS.astype(np.uint32)], axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(line), _binary(least.astype(np.uint16))], ["doc_id", "minima"])
+        columns = [batch["owners"].flatten(), *(pa.array(np.frombuffer(b"".join(batch[c].to_pylist()), kind)) for c, kind in (("places", np.int32), ("found", np.int64)))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "line"])
+
+
+def minima(strings: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """16 bits of the minimum, under 48 hash functions, of the strings from each head up to the next."""
+    values = (strings >> U64(32)).astype(np.uint32)
+    if not len(heads):
+        return np.zeros((0, PLACES), np.uint16)
+    return np.stack([mix(np.minimum.reduceat(values * f, heads).astype(U64)) >> U64(48) for f in _FACTORS.astype(np.uint32)], axis=1).astype(np.uint16)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -93,26 +117,87 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
 
 
-def _banded(signed: DataFrame, bands: range) -> DataFrame:
-    """A row for each of some bands of each line: the band's key, and 16 other minima."""
+def _band_keys(least: np.ndarray, band: int) -> np.ndarray:
+    return mix(np.ascontiguousarray(least[:, _BANDS[band]]).view(U64)[:, 0] + constants(len(_BANDS), 43)[band]).view(np.int64)
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Line ids and minima of all slices of a batch."""
+    return np.frombuffer(b"".join(batch["lines"].to_pylist()), np.int64), np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint16).reshape(-1, PLACES)
+
+
+def _frequent_keys(signed: DataFrame, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of more lines than a block, estimated from a fixed share of the lines, and their number of blocks."""
 
-    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            least = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint16).reshape(-1, PLACES)
-            keys = [mix(np.ascontiguousarray(least[:, _BANDS[k]]).view(U64)[:, 0] + U64(k + 1) * _FACTORS[0]) for k in bands]
-            others = [least[:, _OTHERS[k]].astype(np.uint8) for k in bands]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.tile(batch["doc_id"].to_numpy(), len(bands))), _binary(np.concatenate(others))], ["key", "doc_id", "signature"])
+            line, least = _unpacked(batch)
+            least = least[line % COUNTED == 0]
+            keys, counts = np.unique(np.concatenate([_band_keys(least, k) for k in range(len(_BANDS))]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
-    return signed.mapInArrow(band, "key long, doc_id long, signature binary")
+    found = signed.mapInArrow(sample, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") * COUNTED > block).toPandas().sort_values("key")
+    return found["key"].to_numpy(np.int64), -(-found["n"].to_numpy(np.int64) * COUNTED // block)
+
+
+def _dealt(signed: DataFrame, bands: range, parts: int, frequent) -> DataFrame:
+    """Packed records of some bands of each line, dealt out to parts in which equal keys meet."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot, blocks = frequent.value
+        for batch in batches:
+            line, least = _unpacked(batch)
+            records = np.zeros(len(line) * len(bands), RECORD)
+            records["line"] = np.tile(line, len(bands))
+            records["key"] = np.concatenate([_band_keys(least, k) for k in bands])
+            records["others"] = np.concatenate([least[:, _OTHERS[k]] for k in bands])
+            part = (records["key"].view(U64) % U64(parts)).astype(np.int64 if len(hot) or parts > 1 << 16 else np.uint16)
+            if len(hot):
+                at = np.minimum(np.searchsorted(hot, records["key"]), len(hot) - 1)
+                often = hot[at] == records["key"]
+                rows, n = np.flatnonzero(often), blocks[at[often]]
+                own = (mix(records["line"][rows].view(U64)) % n.astype(U64)).astype(np.int64)
+                other, rows, own = ranges(np.zeros(len(n), np.int64), n), np.repeat(rows, n), np.repeat(own, n)
+                meet = other != own
+                low, high = np.minimum(own, other)[meet].astype(U64), np.maximum(own, other)[meet].astype(U64)
+                cells = -1 - (mix(mix(records["key"][rows[meet]].view(U64) + low) + high) >> U64(1)).astype(np.int64)
+                records, part = np.concatenate([records[~often], records[rows[meet]]]), np.concatenate([part[~often], cells])
+            order = np.argsort(part, kind="stable")
+            part = part[order]
+            first = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
+            offsets = (np.append(first, len(part)) * RECORD.itemsize).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(records[order].tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(part[first].astype(np.int64)), packed], ["part", "records"])
+
+    return signed.mapInArrow(deal, "part long, records binary")
+
+
+def _compared(rows: pa.Table) -> pa.Table:
+    """Links between the lines of a part that share a key and enough other minima."""
+    records = np.frombuffer(b"".join(rows["records"].to_pylist()), RECORD)
+    key = records["key"]
+    order = np.argsort(key)
+    same = key[order[1:]] == key[order[:-1]]
+    shared = order[np.append(same, False) | np.append(False, same)]
+    shared = shared[np.lexsort((records["line"][shared], key[shared]))]
+    found = records[shared]
+    if len(found):
+        found = found[np.append(True, (found["key"][1:] != found["key"][:-1]) | (found["line"][1:] != found["line"][:-1]))]
+    nothing = pa.array(np.zeros(len(found), np.int64))
+    batch = pa.RecordBatch.from_arrays([pa.array(found["key"]), nothing, nothing, pa.array(found["line"]), _binary(found["others"])], ["key", "lo", "hi", "doc_id", "signature"])
+    links = list(signature_links(np.uint8, DISTANCE)(iter([batch])))
+    return pa.Table.from_batches(links, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
 def _proposed(signed: DataFrame) -> DataFrame:
     """Links between lines that share a band; a few bands at a time, to keep shuffles small."""
-    counted, links = signed.where(F.pmod("doc_id", F.lit(COUNTED)) == 0), []
+    lines = signed.agg(F.sum(F.octet_length("lines"))).first()[0] or 0
+    block = max(BLOCK_LINES, lines // 8 * len(_BANDS) // FREQUENT_KEYS)
+    frequent = signed.sparkSession.sparkContext.broadcast(_frequent_keys(signed, block))
+    parts, links = 1 + lines // 8 * BANDS_AT_ONCE // PART_RECORDS, []
     for first in range(0, len(_BANDS), BANDS_AT_ONCE):
-        bands = range(first, min(first + BANDS_AT_ONCE, len(_BANDS)))
-        cells = in_blocks(_banded(signed, bands), "key", "doc_id", CELL_ROWS, F.lit(COUNTED), _banded(counted, bands))
-        links.append(saved(cells.mapInArrow(signature_links(np.uint8, DISTANCE), "a long, b long"), "proposed"))
+        dealt = _dealt(signed, range(first, min(first + BANDS_AT_ONCE, len(_BANDS))), parts, frequent)
+        links.append(saved(dealt.groupBy("part").applyInArrow(_compared, "a long, b long"), "proposed"))
     return reduce(DataFrame.union, links)
 
 
@@ -135,6 +220,32 @@ def line_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(mix((total[at + WIDTH] - total[at]) * down[at]))
 
 
+def sketched_forest(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Like ``linked_forest``; in a large family only sets whose minima agree are compared in full."""
+    sizes = np.array([len(s) for s in sets])
+    if len(sets) < LARGE_FAMILY or not sizes.all():
+        yield from linked_forest(sets, percent)
+        return
+    signs = minima(np.concatenate(sets), np.cumsum(sizes) - sizes).astype(np.uint8)
+    rest = np.arange(len(sets))
+    while len(rest):
+        reached, rest = [int(rest[0])], rest[1:]
+        while reached and len(rest):
+            x = reached.pop()
+            close = np.flatnonzero((signs[rest] == signs[x]).sum(axis=1) >= AGREEING)
+            near = [k for k in close.tolist() if _alike(sets[x], sets[rest[k]], percent)]
+            yield from ((x, int(y)) for y in rest[near])
+            reached += rest[near].tolist()
+            rest = np.delete(rest, near)
+
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have the Jaccard similarity."""
+    at = np.searchsorted(a, b)
+    common = int((a[np.minimum(at, len(a) - 1)] == b).sum())
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def deduplicate_lines(documents: DataFrame) -> DataFrame:
     """Remove every line that repeats an earlier one, exactly or nearly.
 
@@ -149,9 +260,9 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     """
     known = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    lines = saved(known.mapInArrow(_listed, f"doc_id {kind}, place int, line long"), "lines")
-    signed = saved(known.mapInArrow(_signed, "doc_id long, minima binary").dropDuplicates(["doc_id"]), "signatures")
-    groups = saved(confirmed_groups(_proposed(signed), known.mapInArrow(_line_texts, "doc_id long, text string"), line_sets, PERCENT).toDF("line", "component"), "groups")
+    scanned = saved(known.mapInArrow(_scanned, f"owners array<{kind}>, places binary, found binary, lines binary, minima binary"), "scanned")
+    lines = scanned.select("owners", "places", "found").mapInArrow(_listed, f"doc_id {kind}, place int, line long")
+    groups = saved(confirmed_groups(_proposed(scanned.select("lines", "minima")), known.mapInArrow(_line_texts, "doc_id long, text string"), line_sets, PERCENT, sketched_forest).toDF("line", "component"), "groups")
     first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
     heads = groups.select("component").distinct().withColumn("line", F.col("component"))
     alike = joined(first, groups.unionByName(heads), "line", "left").where("n > 1 or component is not null")

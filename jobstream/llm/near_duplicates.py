@@ -121,7 +121,7 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[i] for p in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def confirmed_links(sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def confirmed_links(sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent: int, forest: Callable = linked_forest) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Within each cell of a family, a spanning forest of the links between full sets."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,24 +131,25 @@ def confirmed_links(sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent
             for begin, end in zip(starts, starts[1:], strict=False):
                 ids = rows["doc_id"].slice(begin, end - begin).to_pylist()
                 sets = list(sets_of(rows["text"].slice(begin, end - begin)))
-                links += ((ids[x], ids[y]) for x, y in linked_forest(sets, percent))
+                links += ((ids[x], ids[y]) for x, y in forest(sets, percent))
             yield _links(links)
 
     return link
 
 
-def confirmed_groups(proposed: DataFrame, texts: DataFrame, sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent: int) -> DataFrame:
+def confirmed_groups(proposed: DataFrame, texts: DataFrame, sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent: int, forest: Callable = linked_forest) -> DataFrame:
     """Turn proposed links into groups of texts that are truly alike.
 
     ``proposed`` has ``a`` and ``b``, ``texts`` has ``doc_id`` and ``text``.
     Only texts with a proposed link are read in full; large families are
-    compared in blocks. Returns ``node, component``.
+    compared in blocks. ``forest`` finds the links among the sets of a block.
+    Returns ``node, component``.
     """
     families = connected_components(proposed)
     members = saved(families.select("node", "component").union(families.select("component", "component")).distinct().toDF("doc_id", "family"), "families")
     found = saved(joined(texts, members, "doc_id").dropDuplicates(["doc_id"]), "members")
     cells = in_blocks(found, "family", "doc_id", CELL_BYTES, F.octet_length("text") + CELL_BYTES // CELL_ROWS)
-    return connected_components(cells.mapInArrow(confirmed_links(sets_of, percent), "a long, b long"))
+    return connected_components(cells.mapInArrow(confirmed_links(sets_of, percent, forest), "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
