@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from jobstream.llm.bpe import ranges
 from jobstream.llm.common import U64, constants, joined, mix, saved, text_slices
 from jobstream.llm.near_duplicates import confirmed_groups, signature_links
-from jobstream.llm.shingles import FOLDED_BYTE, SPACE, linked_forest, prefix_sums
+from jobstream.llm.shingles import FOLDED_BYTE, SPACE, prefix_sums
 
 WIDTH, PLACES, ROWS = 5, 48, 4
 PERCENT = 70
@@ -36,7 +36,7 @@ LEAST_BYTES = 20
 #: Of 16 minima outside the shared band, how many may differ.
 DISTANCE = 9
 #: Of all minima, how many must agree before two lines of a large family are compared in full.
-AGREEING, LARGE_FAMILY = 23, 24
+AGREEING, LARGE_FAMILY = 24, 24
 _FACTORS = constants(PLACES, 41)
 _GRID = np.arange(PLACES)
 #: The minima of each band, and those that are compared beside it, spread over the rest.
@@ -215,34 +215,37 @@ def line_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct five-byte strings of each line."""
     for _, data, offsets in text_slices(column):
         total, down = prefix_sums(data, FOLDED_BYTE)
+        strings = mix((total[WIDTH:] - total[:-WIDTH]) * down[: max(0, len(total) - WIDTH)])
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            at = np.arange(a, max(a, b - WIDTH + 1))
-            yield np.unique(mix((total[at + WIDTH] - total[at]) * down[at]))
+            found = np.sort(strings[a : max(a, b - WIDTH + 1)])
+            new = np.ones(len(found), bool)
+            np.not_equal(found[1:], found[:-1], out=new[1:])
+            yield found[new]
 
 
 def sketched_forest(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Like ``linked_forest``; in a large family only sets whose minima agree are compared in full."""
-    sizes = np.array([len(s) for s in sets])
-    if len(sets) < LARGE_FAMILY or not sizes.all():
-        yield from linked_forest(sets, percent)
-        return
-    signs = minima(np.concatenate(sets), np.cumsum(sizes) - sizes).astype(np.uint8)
-    rest = np.arange(len(sets))
+    rest = np.flatnonzero([len(s) > 0 for s in sets])
+    signs = minima(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])).astype(np.uint8) if LARGE_FAMILY <= len(sets) == len(rest) else None
     while len(rest):
         reached, rest = [int(rest[0])], rest[1:]
         while reached and len(rest):
             x = reached.pop()
-            close = np.flatnonzero((signs[rest] == signs[x]).sum(axis=1) >= AGREEING)
-            near = [k for k in close.tolist() if _alike(sets[x], sets[rest[k]], percent)]
-            yield from ((x, int(y)) for y in rest[near])
-            reached += rest[near].tolist()
-            rest = np.delete(rest, near)
+            close = range(len(rest)) if signs is None else np.flatnonzero((signs[rest] == signs[x]).sum(axis=1) >= AGREEING).tolist()
+            near = [k for k in close if _alike(sets[x], sets[rest[k]], percent)]
+            if near:
+                yield from ((x, int(y)) for y in rest[near])
+                reached += rest[near].tolist()
+                rest = np.delete(rest, near)
 
 
 def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets have the Jaccard similarity."""
-    at = np.searchsorted(a, b)
-    common = int((a[np.minimum(at, len(a) - 1)] == b).sum())
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort()
+    common = np.count_nonzero(both[1:] == both[:-1])
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 

@@ -15,7 +15,7 @@ sets of shingles.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -128,9 +128,10 @@ def confirmed_links(sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent
         for rows in runs(batches, ["family", "lo", "hi"]):
             starts = np.append(run_starts(rows, ["family", "lo", "hi"]), rows.num_rows).tolist()
             links: list[tuple[int, int]] = []
+            everyone, found = rows["doc_id"].to_pylist(), iter(sets_of(rows["text"]))
             for begin, end in zip(starts, starts[1:], strict=False):
-                ids = rows["doc_id"].slice(begin, end - begin).to_pylist()
-                sets = list(sets_of(rows["text"].slice(begin, end - begin)))
+                ids = everyone[begin:end]
+                sets = list(islice(found, end - begin))
                 links += ((ids[x], ids[y]) for x, y in forest(sets, percent))
             yield _links(links)
 
