@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from jobstream.functions.json_codec import compact_json
 from jobstream.operators import audit, index, offsets
 from jobstream.operators.decode import REASON, classify_messages, decode_postings, reject_malformed, rows_where
 from jobstream.operators.preview import batch_preview, group_preview
@@ -26,9 +28,10 @@ from jobstream.operators.shape import (
     union_feeds,
 )
 from jobstream.plans import pipelines as P
-from jobstream.schemas import DEFAULT_TOPIC, DOC_ID_FIELDS, FEED_FILE_SCHEMA, MESSAGE_SCHEMA, POSTING_FIELDS, STORE_FIELDS
+from jobstream.schemas import COMMIT_SCHEMA, DEFAULT_TOPIC, DOC_ID_FIELDS, FEED_FILE_SCHEMA, MESSAGE_SCHEMA, POSTING_FIELDS, STORE_FIELDS
 from jobstream.session import new_work_dir
 from jobstream.sinks.batch_store import read_batches, write_batch
+from jobstream.sinks.targets import Target, newest_by_id
 from jobstream.sources import feeds as feed_source
 from jobstream.sources.topic import distinct_messages, read_topic, read_topic_stream, spread, stream_path
 from jobstream.streaming.runner import run_stream
@@ -210,33 +213,35 @@ def offset_resets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.offset_resets(_commits(spark, tables_dir))
 
 
-def resume_topic_to_store_job(spark: SparkSession, tables_dir: str, group: str = "store-writer") -> DataFrame:
-    """Restarts the store job from a group's committed positions: stores the
-    accepted messages at or after each partition's start, quarantines the
-    rejected ones, then commits the new positions."""
-    work = new_work_dir(spark, "resume-store")
-    commits = _commits(spark, tables_dir)
-    msgs = messages(spark, tables_dir, "key", "value", "timestamp")
-    # Every partition starts at the group's latest commit, or at its earliest
-    # offset when the group never committed there (or never committed at all).
+def resume_topic_to_store(spark: SparkSession, msgs: DataFrame, commits: DataFrame, group: str, store_path: str, rejects_path: str) -> DataFrame:
+    """Stores what a consumer group has not read yet; returns the commits to add.
+
+    ``msgs`` are distinct messages. Every partition starts at the group's latest
+    commit, or at its earliest offset if the group never committed there. Rejected
+    messages go to the quarantine. The new commits follow the others in number, for
+    the partitions that had something to read; write them once the store has it all.
+    """
     latest = offsets.latest_commits(commits).filter(F.col("group_id") == group)
-    starts = offsets.partition_bounds(messages(spark, tables_dir)).join(latest, "partition", "left").select(
-        "partition", F.coalesce("committed_offset", "first_offset").alias("start_offset")
-    )
-    todo = msgs.join(F.broadcast(starts.select("partition", "start_offset")), "partition").filter(
-        F.col("offset") >= F.col("start_offset")
-    ).drop("start_offset")
-    classified = classify_messages(todo)
-    rows_where(classified, F.col(REASON).isNotNull()).select(*P.REJECT_SCHEMA.names).write.parquet(f"{work}/rejects")
+    bounds = offsets.partition_bounds(msgs).join(latest, "partition", "left")
+    starts = bounds.select("partition", F.coalesce("committed_offset", "first_offset").alias("start_offset"), "end_offset")
+    todo = msgs.join(F.broadcast(starts), "partition").filter(F.col("offset") >= F.col("start_offset"))
+    classified = classify_messages(todo.drop("start_offset", "end_offset"))
+    rows_where(classified, F.col(REASON).isNotNull()).select(*P.REJECT_SCHEMA.names).write.mode("append").parquet(rejects_path)
     docs = store_documents(rows_where(classified, F.col(REASON).isNull()), keep=("partition", "offset"))
-    docs.write.parquet(f"{work}/store")
-    stored = spark.read.parquet(f"{work}/store")
-    new_positions = todo.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
-        F.lit(group).alias("group_id"), F.lit(DEFAULT_TOPIC).alias("topic"), "partition", "committed_offset",
-        F.current_timestamp().alias("committed_at"),
-    )
-    new_positions.write.parquet(f"{work}/commits")
-    return stored
+    docs.write.mode("append").parquet(store_path)
+    number = (commits.agg(F.max("commit_id")).first()[0] or 0) + 1
+    moved = starts.where("end_offset > start_offset")
+    values = {"commit_id": F.col("partition") + F.lit(number), "group_id": F.lit(group), "topic": F.lit(DEFAULT_TOPIC), "partition": F.col("partition"),
+              "committed_offset": F.col("end_offset"), "committed_at": F.current_timestamp(), "metadata": F.lit(None)}
+    return moved.select(*(values[f.name].cast(f.dataType).alias(f.name) for f in COMMIT_SCHEMA))
+
+
+def resume_topic_to_store_job(spark: SparkSession, tables_dir: str, group: str = "store-writer") -> DataFrame:
+    """Restarts the store job from a group's committed positions, then commits the new ones."""
+    work = new_work_dir(spark, "resume-store")
+    new = resume_topic_to_store(spark, messages(spark, tables_dir, "key", "value", "timestamp"), _commits(spark, tables_dir), group, f"{work}/store", f"{work}/rejects")
+    new.write.parquet(f"{work}/commits")
+    return spark.read.parquet(f"{work}/store")
 
 
 # ------------------------------------------------------------------ feeds
@@ -390,3 +395,24 @@ def feed_stream_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     P.feed_stream_scan(stream, f"{work}/rows", f"{work}/rejects", f"{work}/checkpoint")
     return read_batches(spark, f"{work}/rows", P.FEED_ROW_SCHEMA).drop("batch_id")
 
+
+def deliver_to_targets_job(spark: SparkSession, tables_dir: str, store_format: str = "json", index_format: str = "orc") -> DataFrame:
+    """Streams the topic into a document store and a search index of the named formats.
+
+    Returns what the two hold at the end, one row for each document.
+    """
+    work = new_work_dir(spark, "deliver")
+    store = Target("store", store_format, {"path": f"{work}/store"})
+    found = Target("index", index_format, {"path": f"{work}/index"})
+    P.deliver_to_targets(_topic_stream(spark, tables_dir), store, found, f"{work}/rejects", f"{work}/checkpoint")
+    return delivered_documents(spark, store, found)
+
+
+def delivered_documents(spark: SparkSession, store: Target, found: Target) -> DataFrame:
+    """The documents of both targets: ``target, doc_id, document``, the last as JSON text."""
+    texts = lambda *names: ", ".join(f"{n} string" for n in names)
+    stored = store.read(spark, StructType.fromDDL(texts("store_id", *STORE_FIELDS)))
+    indexed = newest_by_id(found.read(spark, StructType.fromDDL(texts("doc_id", *POSTING_FIELDS))))
+    written = lambda fields: compact_json(*fields, names=fields).alias("document")
+    return stored.select(F.lit("store").alias("target"), F.lit(None).cast("string").alias("doc_id"), written(STORE_FIELDS)).unionByName(
+        indexed.select(F.lit("index").alias("target"), "doc_id", written(POSTING_FIELDS)))

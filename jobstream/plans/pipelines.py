@@ -2,7 +2,7 @@
 
 Each job takes DataFrames (batch or streaming) and target folders, writes its
 outputs, and returns what it wrote read back from the target. Targets are
-Parquet folders by default; the same functions accept connector formats.
+Parquet folders; ``deliver_to_targets`` writes to any format that the caller names.
 """
 
 from __future__ import annotations
@@ -16,14 +16,17 @@ from pyspark.sql import types as T
 
 from jobstream.functions.json_codec import doc_id, encode_posting, sha256_of_json
 from jobstream.operators.decode import REASON, classify_messages, rows_where
-from jobstream.operators.index import latest_per_doc
 from jobstream.operators.preview import batch_preview
 from jobstream.operators.raw_events import expand_json_field, message_text
 from jobstream.operators.shape import store_documents
 from jobstream.schemas import DEFAULT_TOPIC, MESSAGE_ORDER, POSTING_FIELDS, STORE_FIELDS
 from jobstream.sinks.batch_store import message_id, read_batches, write_batch
+from jobstream.sinks.files import exists
+from jobstream.sinks.index_log import CRAWL_ORDER, INDEX_LOG_SCHEMA, index_winners, read_log, write_winners
+from jobstream.sinks.targets import Target
 from jobstream.sinks.topic_log import append_to_topic, place_messages
 from jobstream.sources.feeds import good_postings, judged_elements, rejected_elements
+from jobstream.sources.topic import read_topic
 from jobstream.streaming.runner import BatchHandler, run_stream
 
 log = logging.getLogger(__name__)
@@ -50,15 +53,6 @@ REJECT_SCHEMA = T.StructType(
         T.StructField(REASON, _S),
     ]
 )
-INDEX_LOG_SCHEMA = T.StructType(
-    [T.StructField("doc_id", _S)]
-    + [T.StructField(f, _S) for f in POSTING_FIELDS]
-    + [
-        T.StructField("_at_timestamp", T.TimestampType()),
-        T.StructField("_at_partition", T.IntegerType()),
-        T.StructField("_at_offset", T.LongType()),
-    ]
-)
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("event_id", _S),
@@ -182,7 +176,7 @@ def store_handler(store_path: str, rejects_path: str | None = None) -> BatchHand
     return handle
 
 
-def index_handler(index_path: str, rejects_path: str | None = None) -> BatchHandler:
+def index_handler(index_path: str, rejects_path: str | None = None, order: Sequence[str] = MESSAGE_ORDER) -> BatchHandler:
     """Writes each document's winner within the batch to the index change log.
 
     The index is resolved on read (``read_index``): the latest winner over
@@ -191,8 +185,8 @@ def index_handler(index_path: str, rejects_path: str | None = None) -> BatchHand
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.filter(F.col(REASON).isNull()).select(*MESSAGE_ORDER, doc_id().alias("doc_id"), *POSTING_FIELDS)
-        write_batch(latest_per_doc(ok), index_path, batch_id)
+        ok = batch.filter(F.col(REASON).isNull()).select(*order, doc_id().alias("doc_id"), *POSTING_FIELDS)
+        write_winners(ok, index_path, batch_id, order)
         if rejects_path:
             write_batch(batch.filter(F.col(REASON).isNotNull()).select(*REJECT_SCHEMA.names), rejects_path, batch_id)
 
@@ -228,13 +222,9 @@ def preview_handler(preview_path: str | None = None, n: int = 10, show: bool = T
     return handle
 
 
-def read_index(spark: SparkSession, index_path: str) -> DataFrame:
+def read_index(spark: SparkSession, index_path: str, schema: T.StructType = INDEX_LOG_SCHEMA, order: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """The search index as it stands: the latest winner of each document."""
-    log_rows = read_batches(spark, index_path, INDEX_LOG_SCHEMA)
-    latest = log_rows.groupBy("doc_id").agg(
-        F.max_by(F.struct(*POSTING_FIELDS), F.struct("_at_timestamp", "_at_partition", "_at_offset")).alias("_w")
-    )
-    return latest.select("doc_id", *[F.col(f"_w.{f}").alias(f) for f in POSTING_FIELDS])
+    return index_winners(read_log(spark, index_path, schema), order).select("doc_id", *POSTING_FIELDS)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -328,3 +318,70 @@ def batch_membership(stream: DataFrame, out_path: str, checkpoint: str, *, trigg
         write_batch(batch.select("partition", "offset"), out_path, batch_id)
 
     run_stream(stream, [handle], checkpoint, trigger=trigger)
+
+
+def deliver_to_targets(stream: DataFrame, store: Target, index: Target, rejects_path: str, checkpoint: str, *, trigger: dict | None = None) -> None:
+    """Streams the topic into an outside document store and search engine.
+
+    Both are named by format and options. The store gets every accepted message as a
+    document with its ``store_id``; the index gets, with its ``doc_id``, each document
+    whose latest message is new in the batch, so that replacing by id keeps the latest
+    posting however late a message comes. After a stop, a target that already has a
+    batch does not get it again.
+    """
+    notes, log_path = f"{checkpoint}/delivered", f"{checkpoint}/index-log"
+
+    def to_store(batch: DataFrame, batch_id: int) -> None:
+        rejected = batch.filter(F.col(REASON).isNotNull()).select(*REJECT_SCHEMA.names)
+        write_batch(rejected, rejects_path, batch_id)
+        docs = store_documents(batch.filter(F.col(REASON).isNull()), keep=(message_id().alias("store_id"),))
+        store.deliver(docs, batch_id, notes)
+
+    def to_index(batch: DataFrame, batch_id: int) -> None:
+        index_handler(log_path)(batch, batch_id)
+        rows = read_log(batch.sparkSession, log_path).where(F.col("batch_id") <= batch_id)
+        touched = rows.where(F.col("batch_id") == batch_id).select("doc_id")
+        latest = index_winners(rows.join(touched, "doc_id", "left_semi")).where(F.col("batch_id") == batch_id)
+        index.deliver(latest.select("doc_id", *POSTING_FIELDS), batch_id, notes)
+
+    run_stream(stream, [to_store, to_index], checkpoint, prepare=classify_messages, trigger=trigger)
+
+
+# ------------------------------------------------------------------ live runs
+
+
+def publish_landed(files_stream: DataFrame, topic: str | Target, rejects_path: str, checkpoint: str, *, trigger: dict | None = None) -> None:
+    """Publishes the postings of feed files as these land, each file once.
+
+    ``topic`` is the folder of a topic log or any target that takes ``key``, ``value``
+    and ``headers``. The headers tell crawl time, file and position, by which the
+    index orders postings whatever order their files land in.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, elements = batch.sparkSession, judged_elements(batch).persist()
+        write_batch(rejected_elements(elements), rejects_path, batch_id)
+        rows = good_postings(elements).join(batch.select("file_id", "crawled_at"), "file_id")
+        rows = rows.withColumn("_at", F.unix_micros("crawled_at"))
+        headers = F.array(*(F.struct(F.lit(n).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for n, c in zip(CRAWL_ORDER, ("_at", "file_id", "pos"), strict=True)))
+        key = F.sha2(F.concat_ws("/", "file_id", "pos"), 256)
+        messages = rows.select("file_id", "pos", key.alias("key"), encode_posting().alias("value"), headers.alias("headers"))
+        if isinstance(topic, Target):
+            topic.deliver(messages.select("key", "value", "headers"), batch_id, f"{checkpoint}/delivered")
+        else:
+            existing = read_topic(spark, topic) if exists(spark, topic) else None
+            append_to_topic(spark, place_messages(messages, existing), topic, extra=("headers",), name=str(batch_id))
+        elements.unpersist()
+
+    run_stream(files_stream, [handle], checkpoint, once_on=("file_id",), trigger=trigger)
+
+
+def fill_from_topic(stream: DataFrame, store_path: str, index_path: str, rejects_path: str, checkpoint: str, *, trigger: dict | None = None) -> None:
+    """Fills store and index from messages that ``publish_landed`` has sent, read with their headers."""
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        header = lambda name: F.filter("headers", lambda h: h["key"] == name)[0]["value"].cast("string").cast("long")
+        placed = batch.withColumns({"crawled_at": F.timestamp_micros(header("crawled_at")), "file_id": header("file_id"), "pos": header("pos").cast("int")})
+        return classify_messages(placed.drop("headers"))
+
+    run_stream(stream, [store_handler(store_path, rejects_path), index_handler(index_path, order=CRAWL_ORDER)], checkpoint, prepare=prepare, trigger=trigger)

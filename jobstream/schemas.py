@@ -15,11 +15,6 @@ DOC_ID_FIELDS = ("company_name", "post_link", "job", "location")
 # Topic name written by the publishers.
 DEFAULT_TOPIC = "job-postings"
 
-# Reject reasons, in the order they are tested.
-REASONS = ("empty", "malformed", "unknown_field", "nested_value")
-
-POSTING_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in POSTING_FIELDS])
-
 # A message as a Kafka source yields it; the Parquet topic log uses the same shape.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType(), True),
@@ -31,6 +26,9 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType(), True),
 ])
 
+# Headers of a message, where a reader asks for them.
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
+
 # Identity of a message: rows equal on these columns are copies of one message.
 MESSAGE_ID = ("topic", "partition", "offset")
 
@@ -45,13 +43,6 @@ FEED_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType(), True),
 ])
 
-INDEX_SCHEMA = T.StructType(
-    [T.StructField("doc_id", T.StringType(), True)]
-    + [T.StructField(f, T.StringType(), True) for f in POSTING_FIELDS]
-    + [T.StructField("indexed_at", T.TimestampType(), True),
-       T.StructField("version", T.LongType(), True)]
-)
-
 COMMIT_SCHEMA = T.StructType([
     T.StructField("commit_id", T.LongType(), True),
     T.StructField("group_id", T.StringType(), True),

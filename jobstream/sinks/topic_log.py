@@ -16,12 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobstream.schemas import DEFAULT_TOPIC, MESSAGE_SCHEMA
-from jobstream.sources.topic import MESSAGE_COLUMNS
+from jobstream.schemas import DEFAULT_TOPIC
+from jobstream.sinks.files import exists
 
 log = logging.getLogger(__name__)
 
 DEFAULT_PARTITIONS = 8
+FILE_BLOCKS = 1024
 FILE_TABLE_BROADCAST_LIMIT = 5_000_000
 
 
@@ -47,8 +48,13 @@ def place_messages(
     part = F.pmod(F.xxhash64(F.col(group_col)), F.lit(n_parts)).cast("int")
 
     groups = rows.groupBy(group_col).agg((F.max(pos_col) + 1).alias("_span")).withColumn("partition", part)
-    w = Window.partitionBy("partition").orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.withColumn("_start", F.coalesce(F.sum("_span").over(w), F.lit(0)))
+    # Files are summed up in blocks, so that no task holds all files of a partition.
+    groups = groups.withColumn("_block", F.pmod(F.xxhash64(F.col(group_col), F.lit(1)), F.lit(FILE_BLOCKS)))
+    before = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = groups.groupBy("partition", "_block").agg(F.sum("_span").alias("_sum"))
+    blocks = blocks.select("partition", "_block", F.coalesce(F.sum("_sum").over(before(["partition"], "_block")), F.lit(0)).alias("_first"))
+    own = F.coalesce(F.sum("_span").over(before(["partition", "_block"], group_col)), F.lit(0))
+    groups = groups.withColumn("_own", own).join(blocks, ["partition", "_block"]).withColumn("_start", F.col("_first") + F.col("_own"))
     if existing is not None:
         ends = existing.groupBy("partition").agg(F.max("offset").alias("_end"))
         groups = groups.join(F.broadcast(ends), "partition", "left")
@@ -68,15 +74,19 @@ def append_to_topic(
     topic_path: str,
     topic: str = DEFAULT_TOPIC,
     extra: tuple[str, ...] = (),
+    name: str | None = None,
 ) -> DataFrame:
     """Writes placed rows (``key``, ``value`` strings, ``partition``,
     ``offset``) as one append to the topic log and returns the written rows
     read back: the delivery receipts with ``key, topic, partition, offset,
     timestamp`` and any ``extra`` columns kept beside them.
 
-    Reading back rather than recomputing matters because keys may be random.
+    Reading back rather than recomputing matters because keys may be random. An
+    append with a ``name`` is written once: if it is there in full, it stays.
     """
-    append_dir = f"{topic_path.rstrip('/')}/append={uuid.uuid4().hex}"
+    append_dir = f"{topic_path.rstrip('/')}/append={name or uuid.uuid4().hex}"
+    if name and exists(spark, f"{append_dir}/_SUCCESS"):
+        return spark.read.parquet(append_dir)
     out = placed.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -87,15 +97,8 @@ def append_to_topic(
         F.lit(0).alias("timestampType"),
         *extra,
     )
-    out.sortWithinPartitions("partition", "offset").write.mode("errorifexists").parquet(append_dir)
+    out.sortWithinPartitions("partition", "offset").write.mode("overwrite" if name else "errorifexists").parquet(append_dir)
     written = spark.read.parquet(append_dir)
     stats = written.agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     log.info("appended %s messages to %s at %s..%s (%s)", stats["n"], topic, stats["lo"], stats["hi"], append_dir)
     return written
-
-
-def topic_log_schema_columns() -> list[str]:
-    return list(MESSAGE_COLUMNS)
-
-
-__all__ = ["place_messages", "append_to_topic", "MESSAGE_SCHEMA"]

@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from jobstream.schemas import MESSAGE_ID, MESSAGE_SCHEMA
+from jobstream.schemas import HEADERS, MESSAGE_ID, MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
@@ -55,24 +56,25 @@ def read_topic_stream(
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
+    headers: bool = False,
 ) -> DataFrame:
-    """The topic as an unbounded stream, from its earliest message.
+    """The topic as an unbounded stream, from its earliest message, on demand with its ``headers``.
 
     Input per micro-batch is capped with ``max_offsets_per_trigger`` on Kafka
     and with ``max_files_per_trigger`` on a Parquet topic log.
     """
     opts = dict(options or {})
+    schema = StructType([*MESSAGE_SCHEMA.fields, HEADERS]) if headers else MESSAGE_SCHEMA
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("includeHeaders", str(headers).lower())
         if max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
-        return spark.readStream.format("kafka").options(**opts).load().select(*MESSAGE_COLUMNS)
+        return spark.readStream.format("kafka").options(**opts).load().select(*schema.names)
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     opts.setdefault("recursiveFileLookup", "true")
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**opts).parquet(stream_path(spark, path)).select(
-        *MESSAGE_COLUMNS
-    )
+    return spark.readStream.schema(schema).options(**opts).parquet(stream_path(spark, path)).select(*schema.names)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

@@ -7,7 +7,7 @@ import json
 
 import pyarrow.parquet as pq
 
-from plain_json import FIELDS, decode_payload
+from plain_json import FIELDS, decode_payload, scan_feed
 
 ID_FIELDS = ("company_name", "post_link", "job", "location")
 
@@ -49,3 +49,8 @@ def latest_per_doc(rows: list[dict]) -> dict[str, dict]:
         if k not in best or order > best[k][0]:
             best[k] = (order, {f: r[f] for f in FIELDS})
     return {k: v for k, (_, v) in best.items()}
+
+
+def feed_postings(path: str) -> list[tuple[dict, int, dict]]:
+    """Postings of every stored feed file: its row, the position and the fields."""
+    return [(f, pos, fields) for f in load(f"{path}/feed_files.parquet") for pos, reason, fields in scan_feed(f["content"])[1] if not reason]

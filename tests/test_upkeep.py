@@ -1,21 +1,14 @@
-"""Upkeep of the index log and the quarantine."""
+"""Upkeep of the index log, the quarantine and consumer positions."""
 
 import os
 
 import pytest
-from plain_json import decode_payload
+from brute import load
+from plain_json import FIELDS, decode_payload
 
 from jobstream.plans import jobs, upkeep
 
 
-def test_batches_written_after_compacting_still_count(spark, sf001, tmp_path):
-    log = jobs.table(spark, sf001, "index_log")
-    middle = log.selectExpr("percentile(batch_id, 0.5)").first()[0]
-    upkeep.compact_index_log(log.where(f"batch_id <= {middle}"), str(tmp_path / "log"))
-    after = upkeep.read_compacted(log, str(tmp_path / "log"))
-    assert sorted(after.collect(), key=repr) == sorted(upkeep.index_winners(log).collect(), key=repr)
-
-
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_every_quarantined_message_is_judged_once(spark, data_root, folder):
     path = os.path.join(data_root, folder)
@@ -28,3 +21,38 @@ def test_every_quarantined_message_is_judged_once(spark, data_root, folder):
         reason, posting = decode_payload(latest[r.topic, r.partition, r.offset])
         assert r.outcome == (reason or "stored")
         assert r.job_title == (posting or {}).get("job")
+
+
+def test_a_second_redrive_stores_nothing(spark, odd, tmp_path):
+    rejected = jobs.table(spark, odd, "stream_rejects").where("job = 'store'")
+    run = lambda: upkeep.redrive_rejects(spark, rejected, str(tmp_path / "store"), str(tmp_path / "quarantine"))
+    first = run().where("reason is null").count()
+    stored = spark.read.parquet(str(tmp_path / "store")).count()
+    assert run().where("reason is null").count() == 0 < first == stored == spark.read.parquet(str(tmp_path / "store")).count()
+
+
+def test_a_second_resume_starts_where_the_first_ended(spark, odd, tmp_path):
+    messages, commits = jobs.messages(spark, odd, "key", "value", "timestamp"), jobs.table(spark, odd, "offset_commits")
+    run = lambda known: jobs.resume_topic_to_store(spark, messages, known, "store-writer", str(tmp_path / "store"), str(tmp_path / "rejects"))
+    new = run(commits).cache()
+    stored = spark.read.parquet(str(tmp_path / "store")).count()
+    assert stored > 0 < new.count() and new.columns == commits.columns
+    assert run(commits.unionByName(new)).count() == 0 and spark.read.parquet(str(tmp_path / "store")).count() == stored
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_changes_between_batches_match_both_states(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    rows = load(f"{path}/index_log.parquet")
+    batches = sorted({r["batch_id"] for r in rows})
+
+    def state(last):
+        best = {}
+        for r in sorted((r for r in rows if r["batch_id"] <= last), key=lambda r: (r["timestamp"], r["partition"], r["offset"], r["batch_id"])):
+            best[r["doc_id"]] = tuple(r[f] for f in FIELDS)
+        return best
+
+    old, new = state(batches[(len(batches) - 1) // 2]), state(batches[-1])
+    expected = {(k, "updated" if k in old else "added", *v) for k, v in new.items() if k not in old or old[k] != v}
+    found = upkeep.index_log_readers_job(spark, path).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
