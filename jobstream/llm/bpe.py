@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobstream.llm.common import U64, text_slices
+from jobstream.llm.common import U64, free_name, text_slices
 from jobstream.llm.shingles import EXACT_BYTE, prefix_sums, word_bounds
 
 END = "</w>"
@@ -383,16 +383,17 @@ def _labels(definition: str) -> tuple[Labels, Labels]:
 
 def _encoded(documents: DataFrame, definition: str, new: dict[str, str], finish: Callable[[bytes], object]) -> DataFrame:
     kept = [c for c in documents.columns if c not in new]
+    text = free_name(documents.columns, "encoded_text")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, names = _labels(definition)
         for batch in batches:
-            rows = [(len(ids), finish(numbers.write(ids)), finish(names.write(ids))) for ids in column_ids(batch["_text"], definition)]
+            rows = [(len(ids), finish(numbers.write(ids)), finish(names.write(ids))) for ids in column_ids(batch[text], definition)]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.int64(), pa.string(), pa.string()])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns], [*kept, *new])
 
     schema = documents.select(*kept, *(F.lit(None).cast(t).alias(c) for c, t in new.items())).schema
-    return documents.select(*kept, F.col("text").alias("_text")).mapInArrow(work, schema)
+    return documents.select(*kept, F.col("text").alias(text)).mapInArrow(work, schema)
 
 
 def encode_texts(documents: DataFrame, definition: str) -> DataFrame:

@@ -34,8 +34,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     The latter serves sessions whose workers see the driver's source folder;
     elsewhere the package is installed or shipped with ``--py-files``. Unless the
-    session says otherwise, workers get their rows in batches of 8 MB;
-    Arrow gives back memory that it no longer needs.
+    session says otherwise, workers get their rows in batches of 8 MB, and
+    Arrow and numpy give back memory that they no longer need.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
@@ -44,7 +44,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     found = settings.get("PYTHONPATH", "")
     if source not in found.split(os.pathsep):
         settings["PYTHONPATH"] = os.pathsep.join(filter(None, [source, found]))
-    settings.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+    for name, value in {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(8 << 20), "MALLOC_TRIM_THRESHOLD_": str(32 << 20)}.items():
+        settings.setdefault(name, value)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

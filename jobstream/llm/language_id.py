@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import SLICE_BYTES, text_slices
+from jobstream.llm.common import SLICE_BYTES, free_name, text_slices
 
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 40, 800
+SAMPLE_DOCUMENTS, SAMPLE_CHARS, LEAST_CHARS = 40, 800, 40
 WINDOW = 1024
 UNKNOWN = "und"
 
@@ -28,11 +28,12 @@ def language_samples(documents: DataFrame) -> dict[str, str]:
     """A bounded sample text for each language: 40 documents, 800 characters of each.
 
     ``documents`` holds the rows to learn from (``doc_id, text, lang``). Rows
-    without text or language teach nothing. The sample is what a classifier
+    without letters or language teach nothing; texts under 40 characters are taken
+    only where a language has too few longer ones. The sample is what a classifier
     is fitted on; its size does not grow with the input.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = documents.where("lang is not null and doc_id is not null and length(text) >= 40")
+    order = Window.partitionBy("lang").orderBy(F.length("text") < LEAST_CHARS, F.xxhash64("doc_id"), "doc_id")
+    usable = documents.where("lang is not null and doc_id is not null").where(F.col("text").rlike(r"\p{L}"))
     chosen = usable.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= SAMPLE_DOCUMENTS).select("doc_id", "lang")
     texts = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
     found = texts.groupBy("lang").agg(F.sort_array(F.collect_list("text")).alias("texts")).collect()
@@ -144,22 +145,24 @@ def identify_language(documents: DataFrame, samples: dict[str, str]) -> DataFram
     if not names:
         return documents.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
+    lower, letter = (free_name(documents.columns, n) for n in ("lower_text", "has_letters"))
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, sure = [], []
-            for _, data, offsets in text_slices(batch["_lower"], 2 * SLICE_BYTES):
+            for _, data, offsets in text_slices(batch[lower], 2 * SLICE_BYTES):
                 cost = phrase_counts(data, offsets, texts) * weight
                 least = cost.argmin(axis=1)
                 ranked = np.sort(cost, axis=1)
                 second = ranked[:, 1] if len(names) > 1 else np.full(len(cost), np.inf)
                 best += least.tolist()
                 sure += (1 / (1 + ranked[:, 0] / np.maximum(second, 1e-9))).tolist()
-            letters = batch["_letters"].to_pylist()
+            letters = batch[letter].to_pylist()
             columns = [batch[c] for c in kept]
             columns.append(pa.array([names[b] if has else UNKNOWN for b, has in zip(best, letters, strict=True)], pa.string()))
             columns.append(pa.array([s if has else 0.0 for s, has in zip(sure, letters, strict=True)], pa.float64()))
             yield pa.RecordBatch.from_arrays(columns, [*kept, "lang_pred", "score"])
 
-    rows = documents.select(*kept, F.lower("text").alias("_lower"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+    rows = documents.select(*kept, F.lower("text").alias(lower), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(letter))
     schema = documents.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     return rows.mapInArrow(judge, schema)

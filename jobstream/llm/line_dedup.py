@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstream.llm.bpe import ranges
-from jobstream.llm.common import U64, constants, joined, mix, saved, text_slices
+from jobstream.llm.common import U64, constants, free_name, joined, mix, saved, text_slices
 from jobstream.llm.near_duplicates import confirmed_groups, signature_links
 from jobstream.llm.shingles import FOLDED_BYTE, SPACE, prefix_sums
 
@@ -273,17 +273,18 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     stays = alike.groupBy("component").agg(F.min("first").alias("stays"))
     repeated = saved(alike.join(stays, "component").select("line", "stays"), "repeated")
     gone = joined(lines, repeated, "line").where("stays <> struct(doc_id, place)")
-    gone = gone.groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
+    places = free_name(documents.columns, "repeated_places")
+    gone = gone.groupBy("doc_id").agg(F.collect_set("place").alias(places))
     kept = [c for c in documents.columns if c not in ("text", "removed_lines")]
-    rows = documents.select(*kept, F.col("text")).join(gone, "doc_id", "left").select(*kept, "text", "_gone")
+    rows = documents.select(*kept, F.col("text")).join(gone, "doc_id", "left").select(*kept, "text", places)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = batch["text"].to_pylist(), []
-            for k, places in enumerate(batch["_gone"].to_pylist()):
-                counts.append(len(places or ()))
-                if places:
-                    out = set(places)
+            for k, own in enumerate(batch[places].to_pylist()):
+                counts.append(len(own or ()))
+                if own:
+                    out = set(own)
                     texts[k] = "\n".join(x for i, x in enumerate(texts[k].split("\n")) if i not in out)
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, batch["text"].type), pa.array(counts, pa.int64())], [*kept, "text", "removed_lines"])
 

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobstream.llm.common import free_name
+
 SAMPLE = 2_000
 TERM_CHARS = range(3, 11)
 MOST_TERMS = 5_000
@@ -46,10 +48,18 @@ class Lexicon:
 
 @lru_cache(maxsize=1)
 def _folding() -> np.ndarray:
-    """The folded UTF-16 unit of every code point; a space for what is no letter."""
+    """The folded UTF-16 unit of every code point; a space for what is no letter.
+
+    Accents go, and 0 stands for what has no width of its own.
+    """
     table = np.full(0x110000, 32, np.uint16)
     for code in range(0x1F000):
+        if unicodedata.category(chr(code)) in ("Mn", "Me", "Cf"):
+            table[code] = 0
+            continue
         c = unicodedata.normalize("NFKC", chr(code)).lower()
+        plain = "".join(x for x in unicodedata.normalize("NFKD", c) if not unicodedata.combining(x))
+        c = plain if len(plain) == 1 else c
         c = HOMOGLYPHS.get(c, SUBSTITUTES.get(c, c))
         if len(c) == 1 and c.isalpha() and ord(c) < 0x10000:
             table[code] = ord(c)
@@ -57,9 +67,9 @@ def _folding() -> np.ndarray:
 
 
 def fold(text: str | None) -> str:
-    """The text as scored: folded letters and spaces, with a space before."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    return " " + _folding()[codes].tobytes().decode("utf-16-le", "replace")
+    """The text as scored: its words in folded letters, with a space before each."""
+    codes = _folding()[np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)]
+    return " " + " ".join(codes[codes > 0].tobytes().decode("utf-16-le", "replace").split())
 
 
 @lru_cache(maxsize=1)
@@ -68,7 +78,7 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     for term, weight in lexicon.terms:
         found.add_word(" " + fold(term).strip(), (0, weight))
     for phrase in lexicon.exceptions:
-        folded = " " + " ".join(fold(phrase).split())
+        folded = fold(phrase)
         found.add_word(folded, (len(folded), 0.0))
     found.make_automaton()
     return found
@@ -82,7 +92,7 @@ def density(text: str | None, lexicon: Lexicon) -> float:
     hits = list(_automaton(lexicon).iter(folded))
     if not hits:
         return 0.0
-    excused = [(end - length, end) for end, (length, _) in hits if length]
+    excused = [(end - length, end) for end, (length, _) in hits if length and folded[end + 1 : end + 2] in ("", " ")]
     total = sum(w for end, (length, w) in hits if not length and not any(a <= end <= b for a, b in excused))
     return max(0.0, total) / (1 + folded.count(" ")) ** 0.25
 
@@ -183,15 +193,17 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``toxicity`` (0 to 1; 0.5 and more is toxic) to every row.
 
     Needs a string column ``text``; other columns pass through, except one of
-    that name, which is replaced. Null and empty texts score 0.
+    that name, which is replaced. Null and empty texts score 0. Repeated rows score
+    alike, and very long texts are scored whole.
     """
     kept = [c for c in documents.columns if c != "toxicity"]
+    text = free_name(documents.columns, "scored_text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [density(t, lexicon) for t in batch["_text"].to_pylist()]
+            found = [density(t, lexicon) for t in batch[text].to_pylist()]
             scores = pa.array([d / (d + lexicon.middle) for d in found], pa.float64())
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), scores], [*kept, "toxicity"])
 
-    rows = documents.select(*kept, F.col("text").alias("_text"))
+    rows = documents.select(*kept, F.col("text").alias(text))
     return rows.mapInArrow(judge, documents.select(*kept, F.lit(0.0).alias("toxicity")).schema)

@@ -61,7 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     holds if a rule is repeated. A rule fits its host and all hosts below it, if
     the page's path starts with the rule's; the longest one wins, then the first
     by name. Pages without a fitting rule get a null rule and ``otherwise``. URLs
-    that are null or have no ``://`` have an empty host and path.
+    that are null or have no ``://`` have an empty host and path. Very long URLs are
+    looked up no deeper than the rules go.
     """
     listed = saved(rules.select("host", "path", "verdict").dropna().groupBy("host", "path").agg(F.min("verdict").alias("verdict")), "rules")
     table = bloom_filter(listed)
@@ -75,9 +76,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
             block, bits = _bits(batch["hash"].to_numpy().view(U64), blocks)
             yield batch.filter(pa.array((table[block] & bits) == bits))
 
+    # No rule is deeper than the deepest one, so longer hosts and paths ask for no more.
+    parts, depth = listed.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")) - 1)).first()
     names = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
-    paths = F.expr("transform(sequence(1, greatest(1, size(split(path, '/')) - 1)), i -> substring_index(path, '/', i) || '/')")
+    hosts = F.transform(F.sequence(F.greatest(F.lit(1), F.size(names) - (parts or 1) + 1), F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
+    paths = F.expr(f"transform(sequence(1, greatest(1, least({depth or 1}, size(split(path, '/', {(depth or 1) + 1})) - 1))), i -> substring_index(path, '/', i) || '/')")
     asked = (
         places.select("host", "path").distinct().where("path like '/%'")
         .select("host", "path", F.explode(hosts).alias("rule_host"))

@@ -247,12 +247,44 @@ def test_url_rules(spark):
     assert len(found) == len(urls) + 1 and all((r.rule, r.verdict) == urls[r.url] and r.hash == "mine" for r in found)
 
 
+def test_very_long_urls_are_judged(spark):
+    rules = spark.createDataFrame([("net", "/a/", "block")], "host string, path string, verdict string")
+    urls = ["http://x.net/a/" + "b/" * 60_000, "http://" + "y." * 20_000 + "net/a/b", "http://x.net/b/" + "a/" * 60_000]
+    found = url_filter.judge_urls(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string"), rules)
+    assert [r.verdict for r in found.orderBy("page_id").collect()] == ["block", "block", "allow"]
+
+
+def test_languages_of_short_texts_can_be_learned(spark):
+    """Texts made up for the test."""
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog", "en"), ("der hund und die katze", "de"), ("12", "xx"), (None, "xx"), ("x" * 5, None)] * 3)]
+    samples = language_id.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = [(1, "the dog", "a"), (2, "die katze und", "a"), (3, None, "a"), (4, "34 !", "a"), (5, "the cat " * 40_000, "a"), (1, "the dog", "a")]
+    found = language_id.identify_language(spark.createDataFrame(asked, "doc_id long, text string, lower_text string"), samples).collect()
+    assert samples.keys() == {"en", "de"} and [(r.doc_id, r.lang_pred) for r in found] == [(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "en"), (1, "en")]
+
+
+def test_stages_keep_columns_of_the_same_names(spark, tables):
+    """Own columns named like those that the operators add, nulls, and an empty table."""
+    names = ["toxicity", "score", "lang_pred", "removed_lines", "scored_text", "repeated_places"]
+    rows = [(1, "the quick brown fox jumps\nover", None, None, 30, *range(6)), (2, None, "en", "a", None, *range(6)), (3, "the quick brown fox jumps\nagain", "en", "a", 31, *range(6))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} int" for n in names))
+    for own in (docs, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, own, tables)
+            assert out.columns == docs.columns and all(tuple(r)[5:] == tuple(range(6)) for r in out.collect()), name
+        assert corpus_pipeline.pack(spark, own, tables).select("doc_id").distinct().count() == own.count()
+    cut = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, tables).collect()}
+    assert cut == {1: (rows[0][1], 30), 2: (None, None), 3: ("again", 5)}
+
+
 def test_toxicity_sees_through_disguises():
     """The insults and their disguises are made up for the test."""
     lexicon = toxicity.Lexicon((("clown", 3.0), ("trash", 2.0)), ("trash can",), 1.0)
     score = lambda t: toxicity.density(t, lexicon)
     assert score("you сl0wn") == score("you clown") > score("you clown " + "and so on " * 50) > 0
-    assert score("a trash can") == 0 == score(None) == score("") and score("such trash") > 0
+    assert score("a trash can") == 0 == score("a trash  can") == score(None) == score("") and score("such trash") > 0
+    assert score("you trash cannot write") == score("you trash cannot read") > 0
+    assert score("you clo\u0301wn") == score("you cl\u00f3wn") == score("you clo\u200bwn") == score("you clown") == score("you clown" + " ." * 3000)
 
 
 def test_language_phrases_match_a_plain_parse():
