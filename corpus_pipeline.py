@@ -9,10 +9,12 @@ are fitted on.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import saved, table
+from jobstream.llm.common import free_name, saved, table
 from jobstream.llm.language_id import UNKNOWN, identify_language, language_samples
 from jobstream.llm.line_dedup import deduplicate_lines
 from jobstream.llm.near_duplicates import near_duplicates
@@ -21,17 +23,23 @@ from jobstream.llm.queries import vocabulary
 from jobstream.llm.toxicity import learn_lexicon, score_toxicity
 
 
+def filtered(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], added: Sequence[str], keep: str) -> DataFrame:
+    """Rows that ``keep`` holds for once ``judge`` has added its columns; own columns of these names stay as they are."""
+    aside = {c: free_name([*docs.columns, *added], f"own_{c}") for c in docs.columns if c.lower() in added}
+    judged = judge(docs.withColumnsRenamed(aside)).where(keep)
+    return judged.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below 0.5."""
     lexicon = learn_lexicon(table(spark, sf_dir, "documents").select("doc_id", "text"), table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, lexicon).where("toxicity < 0.5").select(*docs.columns)
+    return filtered(docs, lambda d: score_toxicity(d, lexicon), ["toxicity"], "toxicity < 0.5")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in a language; those without any letter go."""
     samples = language_samples(table(spark, sf_dir, "documents").select("doc_id", "text", "lang"))
-    found = identify_language(docs, samples)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns) if samples else docs
+    return filtered(docs, lambda d: identify_language(d, samples), ["lang_pred", "score"], f"lang_pred <> '{UNKNOWN}'") if samples else docs
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +47,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows the text. A document of which nothing is left goes.
     """
-    found = deduplicate_lines(docs).where("removed_lines = 0 or trim(text) <> ''")
-    changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return found.withColumn("n_chars", changed).select(*docs.columns)
+    kind = docs.schema["n_chars"].dataType
+
+    def cut(rows: DataFrame) -> DataFrame:
+        changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        return deduplicate_lines(rows).withColumn("n_chars", changed.cast(kind))
+
+    return filtered(docs, cut, ["removed_lines"], "removed_lines = 0 or trim(text) <> ''")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
