@@ -44,8 +44,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     found = settings.get("PYTHONPATH", "")
     if source not in found.split(os.pathsep):
         settings["PYTHONPATH"] = os.pathsep.join(filter(None, [source, found]))
-    for name, value in {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(8 << 20), "MALLOC_TRIM_THRESHOLD_": str(32 << 20)}.items():
-        settings.setdefault(name, value)
+    for setting, value in {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(8 << 20), "MALLOC_TRIM_THRESHOLD_": str(32 << 20)}.items():
+        settings.setdefault(setting, value)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
