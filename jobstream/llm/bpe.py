@@ -22,7 +22,6 @@ import json
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobstream.llm.common import U64, free_name, text_slices
+from jobstream.llm.common import U64, free_name, one_model, text_slices
 from jobstream.llm.shingles import EXACT_BYTE, prefix_sums, word_bounds
 
 END = "</w>"
@@ -348,7 +347,7 @@ class Automaton:
         return ids[ranges(heads[kind], counts[kind])], places[np.searchsorted(begin, offsets)]
 
 
-@lru_cache(maxsize=1)
+@one_model
 def automaton(definition: str) -> Automaton:
     """The compiled automaton of a vocabulary file's content, once per process."""
     return Automaton(definition)
@@ -375,7 +374,7 @@ class Labels:
         return self.data[ranges(self.starts[ids], self.sizes[ids])].tobytes()[:-1]
 
 
-@lru_cache(maxsize=1)
+@one_model
 def _labels(definition: str) -> tuple[Labels, Labels]:
     names = automaton(definition).label
     return Labels({i: str(i) for i in names}), Labels(names)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -151,3 +152,25 @@ def free_name(taken: Iterable[str], name: str) -> str:
     while name.lower() in used:
         name = f"_{name}"
     return name
+
+
+_MODELS: dict[tuple, object] = {}
+
+
+def one_model(build: Callable) -> Callable:
+    """Remember what ``build`` makes, until another module of the package makes its own.
+
+    Python workers serve one stage after the other, so each would otherwise end up
+    with the tables of all operators.
+    """
+
+    @wraps(build)
+    def get(*inputs):
+        key = (build.__module__, build.__name__, inputs)
+        if key not in _MODELS:
+            for other in [k for k in _MODELS if k[0] != build.__module__ or k[1] == build.__name__]:
+                del _MODELS[other]
+            _MODELS[key] = build(*inputs)
+        return _MODELS[key]
+
+    return get

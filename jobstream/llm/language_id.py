@@ -10,14 +10,13 @@ and numpy takes that step for thousands of text windows at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import SLICE_BYTES, free_name, text_slices
+from jobstream.llm.common import SLICE_BYTES, free_name, one_model, text_slices
 
 SAMPLE_DOCUMENTS, SAMPLE_CHARS, LEAST_CHARS = 40, 800, 40
 WINDOW = 1024
@@ -70,7 +69,7 @@ def suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
     return following
 
 
-@lru_cache(maxsize=1)
+@one_model
 def _tables(samples: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Symbols of bytes, one transition table for all languages, and where to begin.
 

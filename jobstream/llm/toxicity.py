@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import free_name
+from jobstream.llm.common import free_name, one_model
 
 SAMPLE = 2_000
 TERM_CHARS = range(3, 11)
@@ -72,7 +72,7 @@ def fold(text: str | None) -> str:
     return " " + " ".join(codes[codes > 0].tobytes().decode("utf-16-le", "replace").split())
 
 
-@lru_cache(maxsize=1)
+@one_model
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for term, weight in lexicon.terms:
