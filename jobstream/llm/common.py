@@ -19,7 +19,7 @@ BROADCAST_ROWS = 500_000
 #: One short of a power of two, to which tables of factors are rounded up.
 SLICE_BYTES = (1 << 20) - 1
 #: Text sent to a Python worker at once, so that two workers stay small.
-BATCH_BYTES, BATCH_SETTING = 8 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES, BATCH_SETTING = 4 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     The latter serves sessions whose workers see the driver's source folder;
     elsewhere the package is installed or shipped with ``--py-files``. Unless the
-    session says otherwise, workers get their rows in batches of 8 MB, and
+    session says otherwise, workers get their rows in batches of 4 MB, and
     Arrow and numpy give back memory that they no longer need.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
@@ -45,7 +45,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     found = settings.get("PYTHONPATH", "")
     if source not in found.split(os.pathsep):
         settings["PYTHONPATH"] = os.pathsep.join(filter(None, [source, found]))
-    for setting, value in {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(8 << 20), "MALLOC_TRIM_THRESHOLD_": str(32 << 20)}.items():
+    for setting, value in {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(4 << 20), "MALLOC_TRIM_THRESHOLD_": str(8 << 20)}.items():
         settings.setdefault(setting, value)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
