@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import wraps
+from functools import reduce, wraps
+from operator import and_
 from pathlib import Path
 
 import numpy as np
@@ -121,6 +122,23 @@ def joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "i
     return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
 
 
+def looked_up(rows: DataFrame, classes: DataFrame, keys: list[str], sizes: DataFrame, item: str) -> DataFrame:
+    """Left join of a written table to one row per key, with the rows of hot keys spread.
+
+    ``sizes`` tells the ``copies`` of each key. Keys with more than a partition's
+    fair share of all rows are dealt over several partitions by a hash of ``item``;
+    there are fewer of them than partitions, so they are broadcast. Rows with a null
+    key match nothing and are dealt freely.
+    """
+    share = rows.count() // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    hot = F.broadcast(sizes.where(F.col("copies") > share).select(*keys, F.ceil(F.col("copies") / share).alias("_parts")))
+    parts, dealt = F.coalesce("_parts", F.lit(1)), F.xxhash64(item)
+    matched = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    left = rows.join(hot, keys, "left").withColumn("_part", F.when(matched, F.pmod(dealt, parts)).otherwise(dealt)).drop("_parts")
+    right = classes.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("_parts")
+    return left.join(right, [*keys, "_part"], "left").drop("_part")
+
+
 def in_blocks(df: DataFrame, key: str, item: str, most: int, weight=None, counted: DataFrame | None = None) -> DataFrame:
     """Bring the rows of a key together, in cells of bounded size.
 

@@ -1,16 +1,17 @@
-"""Near-duplicate vectors by an exact join over a grid of cells.
+"""Near-duplicate vectors by an inverted multi-index.
 
 Unit vectors are cut into halves, and each half has a codebook of its own. A
 vector's cell is its pair of nearest codes, so a few codes span a fine grid. The
-planes between codes tell how far a vector is from each other cell at least;
-it meets the vectors of every cell that is near enough to hold a link, so none
-is missed. Every pair that meets is compared exactly. Vectors without any
-structure are near most cells, and then the work grows with the square of the
-largest label.
+planes between codes tell how far a vector is from each other cell at least.
+That distance is a sum over the halves, so a search walks the codes of both
+halves in order of distance and visits the nearest cells first. It ends at the
+radius within which sampled vectors, moved as far as a link allows, meet again
+with the target recall. Every pair that meets is compared exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import joined, run_starts, runs, saved
+from jobstream.llm.common import joined, looked_up, run_starts, runs, saved
 from jobstream.llm.components import connected_components
 
 LEAST = 0.93
 #: Vectors that are compared as a block, and bounds on what is fitted on a sample.
 MOST_ROWS, MOST_CODES, SAMPLE_A_CODE = 2_000, 1024, 64
+#: Share of links at the very limit that the traversal has to reach, and trials for each sampled vector.
+TARGET_RECALL, TRIALS = 0.999, 16
 #: Allowance for rounding in squared distances, and numbers held at once.
-SLACK, AT_ONCE = 1e-6, 1 << 22
+SLACK, AT_ONCE = 1e-6, 1 << 20
 
 
 def codebook(points: np.ndarray, size: int) -> np.ndarray:
@@ -58,15 +61,51 @@ def _reach(points: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return own, np.divide(ahead, 2 * apart, out=np.zeros_like(ahead), where=apart > SLACK) ** 2
 
 
-def near_cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], least: float) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each unit vector's cell, and all cells that can hold a vector of cosine ``least`` to it."""
-    half, wide = vectors.shape[1] // 2, len(books[1])
-    (a, first), (b, second) = _reach(vectors[:, :half], books[0]), _reach(vectors[:, half:], books[1])
-    cells, step = [], max(1, AT_ONCE // (len(books[0]) * wide))
+Books = tuple[np.ndarray, np.ndarray]
+
+
+def _halves(vectors: np.ndarray, books: Books) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    half = vectors.shape[1] // 2
+    return *_reach(vectors[:, :half], books[0]), *_reach(vectors[:, half:], books[1])
+
+
+def search_radius(sample: np.ndarray, books: Books, least: float, recall: float = TARGET_RECALL) -> float:
+    """Squared distance to cells up to which links at the limit are found with ``recall``.
+
+    Every sampled vector is moved to a cosine of ``least`` towards others of the
+    sample, and both ends have to visit each other's cell. No link is further
+    from a cell than its own length, which bounds the radius.
+    """
+    rng, needed = np.random.default_rng(0), []
+    for _ in range(TRIALS):
+        aside = sample[rng.permutation(len(sample))]
+        aside = aside - (aside * sample).sum(axis=1)[:, None] * sample
+        length = np.linalg.norm(aside, axis=1)
+        apart = length > SLACK
+        ends, aside = sample[apart], aside[apart] / length[apart, None]
+        a, first, b, second = _halves(ends, books)
+        c, third, d, fourth = _halves(least * ends + (1 - least**2) ** 0.5 * aside, books)
+        row = np.arange(len(ends))
+        needed.append(np.maximum(first[row, c] + second[row, d], third[row, a] + fourth[row, b]))
+    far = np.concatenate(needed)
+    most = 2 - 2 * least
+    return min(most, float(np.quantile(far, recall, method="higher"))) + SLACK if len(far) else most + SLACK
+
+
+def near_cells(vectors: np.ndarray, books: Books, radius: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each unit vector's cell, and the cells that its search visits, nearest first."""
+    wide, home, cells = len(books[1]), [], []
+    step = max(1, AT_ONCE // (len(books[0]) + wide))
     for at in range(0, len(vectors), step):
-        total = first[at : at + step, :, None] + second[at : at + step, None, :]
-        cells += [np.flatnonzero(t <= 2 - 2 * least + SLACK) for t in total]
-    return a * wide + b, cells
+        a, first, b, second = _halves(vectors[at : at + step], books)
+        home.append(a * wide + b)
+        rows, columns = first.argsort(axis=1, kind="stable"), second.argsort(axis=1, kind="stable")
+        for i, j, x, y in zip(rows, columns, np.take_along_axis(first, rows, 1), np.take_along_axis(second, columns, 1), strict=True):
+            x, y = x[: np.searchsorted(x, radius, "right")], y[: np.searchsorted(y, radius, "right")]
+            away = (x[:, None] + y[None, :]).ravel()
+            order = away.argsort(kind="stable")[: np.count_nonzero(away <= radius)]
+            cells.append(i[order // len(y)] * wide + j[order % len(y)])
+    return np.concatenate(home), cells
 
 
 def near_vectors(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
@@ -79,9 +118,11 @@ def near_vectors(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
     n_links`` (other vectors linked directly), ``component_id`` (smallest vec_id
     reachable, itself included) and ``kept`` (the vector is that one).
 
-    All links are found. Equal vectors count as one until the end. Cells with very
-    many vectors are compared in blocks, and each task returns counts and a
-    spanning forest, never all its links.
+    Searches visit cells up to a recall of 0.999 for links at the very limit, and
+    closer links are found more surely. Equal vectors count as one until the end.
+    Cells with very many vectors are compared in blocks, and each task returns
+    counts and a spanning forest, never all its links. Vectors without any
+    structure are near many cells, and then most pairs of a label are compared.
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
@@ -99,9 +140,9 @@ def near_vectors(embeddings: DataFrame, least: float = LEAST) -> DataFrame:
     groups = connected_components(found.where("b is not null").select(F.col("kind").alias("a"), "b"))
     classes = kinds.join(counts, "kind", "left").join(groups.toDF("kind", "component"), "kind", "left")
     classes = classes.select("label", "unit", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "kind").alias("component_id"))
-    joined = rows.join(classes, ["label", "unit"], "left")
+    labelled = looked_up(rows, classes, ["label", "unit"], kinds, "vec_id")
     component = F.coalesce("component_id", "vec_id")
-    return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+    return labelled.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
 def _linked(kinds: DataFrame, width: int, count: int, most: int, least: float) -> DataFrame:
@@ -109,19 +150,18 @@ def _linked(kinds: DataFrame, width: int, count: int, most: int, least: float) -
 
     ``count`` is the number of vectors, ``most`` that of the largest label.
     """
-    size = int(min(MOST_CODES, max(1, (most / MOST_ROWS) ** 0.5)))
-    sample = np.zeros((1, width))
-    if size > 1:
-        share = min(1.0, 2 * SAMPLE_A_CODE * size / count)
-        chosen = kinds.where(F.pmod(F.xxhash64("kind"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("unit").limit(SAMPLE_A_CODE * size)
-        sample = np.array([r.unit for r in chosen.collect()] or sample, np.float64)
+    size = min(MOST_CODES, max(2, math.ceil((most / MOST_ROWS) ** 0.5)))
+    share = min(1.0, 2 * SAMPLE_A_CODE * size / count)
+    chosen = kinds.where(F.pmod(F.xxhash64("kind"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("unit").limit(SAMPLE_A_CODE * size)
+    sample = np.array([r.unit for r in chosen.collect()] or np.zeros((1, width)), np.float64)
     size = min(size, len(sample))
     books = codebook(sample[:, : width // 2], size), codebook(sample[:, width // 2 :], size)
+    radius = search_radius(sample, books, least)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                home, cells = near_cells(_vectors(batch["unit"]), books, least)
+                home, cells = near_cells(_vectors(batch["unit"]), books, radius)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int64()), pa.array(cells, pa.list_(pa.int64()))], [*batch.schema.names, "home", "cells"])
 
     placed = kinds.mapInArrow(place, "label long, unit array<double>, kind long, copies long, home long, cells array<long>")

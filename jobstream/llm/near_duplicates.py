@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import U64, constants, in_blocks, joined, mix, run_starts, runs, saved
+from jobstream.llm.common import U64, constants, in_blocks, joined, looked_up, mix, run_starts, runs, saved
 from jobstream.llm.components import connected_components
 from jobstream.llm.shingles import column_sets, linked_forest
 
@@ -171,9 +171,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = saved(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_signed, "doc_id long, n_shingles long, set_a long, set_b long, signature binary"), "signatures")
     kinds = ["set_a", "set_b", "n_shingles"]
     known = signed.where("doc_id is not null and n_shingles > 0")
-    distinct = saved(known.groupBy(*kinds).agg(F.min(F.struct("doc_id", "signature")).alias("x")).select(*kinds, "x.*"), "sets")
+    distinct = saved(known.groupBy(*kinds).agg(F.min(F.struct("doc_id", "signature")).alias("x"), F.count("*").alias("copies")).select(*kinds, "copies", "x.*"), "sets")
     keyed = distinct.select("doc_id", "signature").mapInArrow(_keyed, "key long, doc_id long, signature binary")
     proposed = in_blocks(keyed, "key", "doc_id", CELL_ROWS).mapInArrow(signature_links(np.uint16, DISTANCE), "a long, b long")
     groups = confirmed_groups(proposed, documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), column_sets, PERCENT)
-    labelled = distinct.drop("signature").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*kinds, F.coalesce("component", "doc_id").alias("component"))
-    return signed.drop("signature").join(labelled, kinds, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    labelled = distinct.drop("signature", "copies").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*kinds, F.coalesce("component", "doc_id").alias("component"))
+    return looked_up(signed.drop("signature"), labelled, kinds, distinct, "doc_id").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from jobstream.llm import embeddings, language_id, line_dedup, order_minhash, packing, queries, toxicity, url_filter, warc
 from jobstream.llm.bpe import automaton, column_ids, encode_texts, encoding_digests
+from jobstream.llm.common import looked_up
 from jobstream.llm.components import connected_components
 from jobstream.llm.near_duplicates import near_duplicates
 
@@ -232,11 +233,51 @@ def test_near_cells_hold_every_link():
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(40, 8))[rng.integers(0, 40, 1500)] + rng.normal(scale=0.3, size=(1500, 8))
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    home, cells = embeddings.near_cells(vectors, (embeddings.codebook(vectors[:, :4], 9), embeddings.codebook(vectors[:, 4:], 9)), 0.93)
+    home, cells = embeddings.near_cells(vectors, (embeddings.codebook(vectors[:, :4], 9), embeddings.codebook(vectors[:, 4:], 9)), 2 - 2 * 0.93 + 1e-6)
     x, y = np.nonzero(vectors @ vectors.T >= 0.93)
     assert all(home[b] in cells[a] for a, b in zip(x, y, strict=True)) and np.mean([len(c) for c in cells]) < 40
 
 
+def test_searches_reach_links_at_the_limit_in_a_falling_share_of_cells():
+    """Random partners at the limit meet both ways; finer grids leave out more of the table."""
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    vectors = unit(rng.normal(size=(300, 32))[rng.integers(0, 300, 4000)] + rng.normal(scale=0.3, size=(4000, 32)))
+    aside = rng.normal(size=vectors.shape)
+    moved = 0.93 * vectors + (1 - 0.93**2) ** 0.5 * unit(aside - (aside * vectors).sum(axis=1)[:, None] * vectors)
+    shares = []
+    for size in (2, 8, 24):
+        sample = vectors[: 64 * size]
+        books = embeddings.codebook(sample[:, :16], size), embeddings.codebook(sample[:, 16:], size)
+        radius = embeddings.search_radius(sample, books, 0.93)
+        (a, visits), (b, back) = (embeddings.near_cells(v, books, radius) for v in (vectors, moved))
+        assert np.mean([y in v and x in w for x, y, v, w in zip(a, b, visits, back, strict=True)]) >= 0.99
+        assert all(len(set(v.tolist())) == len(v) for v in visits)
+        shares.append(np.mean([len(v) for v in visits]) / size**2)
+    assert shares[0] > shares[1] > shares[2] and shares[2] < 0.4
+
+
+def test_cells_are_visited_nearest_first():
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(200, 6))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    books = embeddings.codebook(vectors[:, :3], 7), embeddings.codebook(vectors[:, 3:], 5)
+    home, visits = embeddings.near_cells(vectors, books, 0.3)
+    _, first = embeddings._reach(vectors[:, :3], books[0])
+    _, second = embeddings._reach(vectors[:, 3:], books[1])
+    for h, cells, x, y in zip(home, visits, first, second, strict=True):
+        away = (x[:, None] + y[None, :]).ravel()
+        assert sorted(cells.tolist()) == np.flatnonzero(away <= 0.3).tolist() and h in cells
+        assert (np.diff(away[cells]) >= 0).all()
+
+
+def test_rows_of_hot_and_null_keys_are_spread_and_kept(spark):
+    rows = spark.createDataFrame([(i, None if i % 3 == 0 else 7 if i % 3 == 1 else i) for i in range(600)], "id long, k long").checkpoint()
+    sizes = rows.where("k is not null").groupBy("k").agg(F.count("*").alias("copies"))
+    found = looked_up(rows, sizes.select("k", (F.col("k") * 2).alias("twice")), ["k"], sizes, "id").collect()
+    assert sorted((r.id, r.twice) for r in found) == [(i, None if i % 3 == 0 else 14 if i % 3 == 1 else 2 * i) for i in range(600)]
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.com", "/x/", "block"), (None, "/", "block")]
     urls = {"http://Example.NET/en/1?q": ("example.net/en/", "allow"), "https://m.example.net/de/": ("net/", "block"), "http://net": (None, "allow"),
