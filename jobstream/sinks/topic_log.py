@@ -13,10 +13,14 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobstream.schemas import DEFAULT_TOPIC
+from jobstream.functions.json_codec import doc_id
+from jobstream.operators.decode import REASON, classify_messages, rows_where
+from jobstream.operators.ordered import ordered_scan
+from jobstream.schemas import DEFAULT_TOPIC, MESSAGE_SCHEMA
 from jobstream.sinks.files import exists
 
 log = logging.getLogger(__name__)
@@ -102,3 +106,29 @@ def append_to_topic(
     stats = written.agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     log.info("appended %s messages to %s at %s..%s (%s)", stats["n"], topic, stats["lo"], stats["hi"], append_dir)
     return written
+
+
+def rekey_topic(messages: DataFrame, topic_path: str, rejects_path: str, partitions: int = DEFAULT_PARTITIONS, topic: str = f"{DEFAULT_TOPIC}-by-document") -> DataFrame:
+    """Copy distinct ``messages`` into a new topic whose keys are document ids.
+
+    All versions of a posting share a key and so a partition, where their offsets
+    rise with (timestamp, old partition, old offset): the greatest offset of a key is
+    its latest posting. Values and timestamps stay as they are. Messages that cannot
+    be decoded go to ``rejects_path`` with the reason. A partition is numbered in
+    blocks (see ``ordered_scan``), so no task holds a whole one. Returns the new topic
+    read back, with the former place of each message beside it.
+    """
+    judged = classify_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows_where(judged, F.col(REASON).isNotNull()).select(*messages.columns, REASON).write.parquet(rejects_path)
+        accepted = rows_where(judged, F.col(REASON).isNull())
+        keyed = accepted.select(
+            doc_id().cast("binary").alias("key"), "value", "timestamp", "timestampType",
+            F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"))
+        keyed = keyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+        ranked = ordered_scan(keyed, ["partition"], ["timestamp", "old_partition", "old_offset"])
+        placed = ranked.withColumns({"offset": F.col("_rank").cast("bigint") - 1, "topic": F.lit(topic)})
+        placed.select(*MESSAGE_SCHEMA.names, "old_partition", "old_offset").write.parquet(topic_path)
+    finally:
+        judged.unpersist()
+    return messages.sparkSession.read.parquet(topic_path)
