@@ -44,7 +44,8 @@ _BANDS = np.concatenate([_GRID.reshape(-1, ROWS), _GRID.reshape(ROWS, -1).T])
 _OTHERS = np.stack([np.roll(np.setdiff1d(_GRID, band), -11 * k)[:16] for k, band in enumerate(_BANDS)])
 #: Bands that are shuffled at once, to keep shuffles small.
 BANDS_AT_ONCE = 8
-RECORD = np.dtype([("key", np.int64), ("line", np.int64), ("others", np.uint8, 16)])
+#: Half of a band key, the line, and four bits of each of its 16 other minima.
+RECORD = np.dtype([("key", np.uint32), ("line", np.int64), ("others", np.uint8, 8)])
 #: Records of a part; lines of a block of a frequent key; one line in how many is counted to find such keys.
 PART_RECORDS, BLOCK_LINES, COUNTED = 250_000, 20_000, 64
 #: Bound of the number of frequent keys, which every task gets.
@@ -107,7 +108,10 @@ def minima(strings: np.ndarray, heads: np.ndarray) -> np.ndarray:
     values = (strings >> U64(32)).astype(np.uint32)
     if not len(heads):
         return np.zeros((0, PLACES), np.uint16)
-    return np.stack([mix(np.minimum.reduceat(values * f, heads).astype(U64)) >> U64(48) for f in _FACTORS.astype(np.uint32)], axis=1).astype(np.uint16)
+    least, hashed = np.empty((PLACES, len(heads)), np.uint32), np.empty_like(values)
+    for f, own in zip(_FACTORS.astype(np.uint32), least, strict=True):
+        np.minimum.reduceat(np.multiply(values, f, out=hashed), heads, out=own)
+    return np.ascontiguousarray((mix(least.astype(U64)) >> U64(48)).astype(np.uint16).T)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -149,18 +153,20 @@ def _dealt(signed: DataFrame, bands: range, parts: int, frequent) -> DataFrame:
             line, least = _unpacked(batch)
             records = np.zeros(len(line) * len(bands), RECORD)
             records["line"] = np.tile(line, len(bands))
-            records["key"] = np.concatenate([_band_keys(least, k) for k in bands])
-            records["others"] = np.concatenate([least[:, _OTHERS[k]] for k in bands])
-            part = (records["key"].view(U64) % U64(parts)).astype(np.int64 if len(hot) or parts > 1 << 16 else np.uint16)
+            keys = np.concatenate([_band_keys(least, k) for k in bands])
+            records["key"] = keys.view(U64) >> U64(32)
+            few = least.astype(np.uint8) & 15
+            records["others"] = np.concatenate([few[:, _OTHERS[k][::2]] << 4 | few[:, _OTHERS[k][1::2]] for k in bands])
+            part = ((keys.view(U64) & U64(0xFFFFFFFF)) % U64(parts)).astype(np.int64 if len(hot) or parts > 1 << 16 else np.uint16)
             if len(hot):
-                at = np.minimum(np.searchsorted(hot, records["key"]), len(hot) - 1)
-                often = hot[at] == records["key"]
+                at = np.minimum(np.searchsorted(hot, keys), len(hot) - 1)
+                often = hot[at] == keys
                 rows, n = np.flatnonzero(often), blocks[at[often]]
                 own = (mix(records["line"][rows].view(U64)) % n.astype(U64)).astype(np.int64)
                 other, rows, own = ranges(np.zeros(len(n), np.int64), n), np.repeat(rows, n), np.repeat(own, n)
                 meet = other != own
                 low, high = np.minimum(own, other)[meet].astype(U64), np.maximum(own, other)[meet].astype(U64)
-                cells = -1 - (mix(mix(records["key"][rows[meet]].view(U64) + low) + high) >> U64(1)).astype(np.int64)
+                cells = -1 - (mix(mix(keys[rows[meet]].view(U64) + low) + high) >> U64(1)).astype(np.int64)
                 records, part = np.concatenate([records[~often], records[rows[meet]]]), np.concatenate([part[~often], cells])
             order = np.argsort(part, kind="stable")
             part = part[order]
@@ -175,7 +181,7 @@ def _dealt(signed: DataFrame, bands: range, parts: int, frequent) -> DataFrame:
 def _compared(rows: pa.Table) -> pa.Table:
     """Links between the lines of a part that share a key and enough other minima."""
     records = np.frombuffer(b"".join(rows["records"].to_pylist()), RECORD)
-    key = records["key"]
+    key = np.ascontiguousarray(records["key"])
     order = np.argsort(key)
     same = key[order[1:]] == key[order[:-1]]
     shared = order[np.append(same, False) | np.append(False, same)]
@@ -184,7 +190,8 @@ def _compared(rows: pa.Table) -> pa.Table:
     if len(found):
         found = found[np.append(True, (found["key"][1:] != found["key"][:-1]) | (found["line"][1:] != found["line"][:-1]))]
     nothing = pa.array(np.zeros(len(found), np.int64))
-    batch = pa.RecordBatch.from_arrays([pa.array(found["key"]), nothing, nothing, pa.array(found["line"]), _binary(found["others"])], ["key", "lo", "hi", "doc_id", "signature"])
+    others = np.stack([found["others"] >> 4, found["others"] & 15], axis=2).reshape(len(found), 16)
+    batch = pa.RecordBatch.from_arrays([pa.array(found["key"]), nothing, nothing, pa.array(found["line"]), _binary(others)], ["key", "lo", "hi", "doc_id", "signature"])
     links = list(signature_links(np.uint8, DISTANCE)(iter([batch])))
     return pa.Table.from_batches(links, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
