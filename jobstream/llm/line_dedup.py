@@ -4,7 +4,7 @@ A line is the set of its strings of five bytes. At a similarity of 0.7, a line
 may differ from another in one letter from 33 bytes on, and in a word of five
 letters from 55 bytes on. MinHash signatures of 48 minima are laid out as a
 grid and cut into 24 bands of four, along its rows and along its columns; lines
-that share a band and 7 of 16 other minima are candidates. That finds 99.2 % of
+that share a band and, by four bits of each, 26 of all minima are candidates. That finds 99.2 % of
 the true links at a similarity of 0.7, and 99.9 % at 0.75. Exact Jaccard
 similarities confirm the links, a distributed union-find turns them into
 groups, and the first line of each group stays.
@@ -17,11 +17,12 @@ very many lines are cut into blocks, of which any two meet in a part of their ow
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstream.llm.bpe import ranges
@@ -33,19 +34,20 @@ WIDTH, PLACES, ROWS = 5, 48, 4
 PERCENT = 70
 #: Shorter lines hold too few strings to compare; only their exact copies repeat.
 LEAST_BYTES = 20
-#: Of 16 minima outside the shared band, how many may differ.
-DISTANCE = 9
+#: Of all minima, of which four bits each are compared, how many may differ. A looser
+#: rule chains unlike lines of a large corpus into one family.
+DISTANCE = 22
 #: Of all minima, how many must agree before two lines of a large family are compared in full.
 AGREEING, LARGE_FAMILY = 24, 24
 _FACTORS = constants(PLACES, 41)
 _GRID = np.arange(PLACES)
-#: The minima of each band, and those that are compared beside it, spread over the rest.
+#: The minima of each band.
 _BANDS = np.concatenate([_GRID.reshape(-1, ROWS), _GRID.reshape(ROWS, -1).T])
-_OTHERS = np.stack([np.roll(np.setdiff1d(_GRID, band), -11 * k)[:16] for k, band in enumerate(_BANDS)])
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Bands that are shuffled at once, to keep shuffles small.
 BANDS_AT_ONCE = 8
-#: Half of a band key, the line, and four bits of each of its 16 other minima.
-RECORD = np.dtype([("key", np.uint32), ("line", np.int64), ("others", np.uint8, 8)])
+#: Half of a band key, the line, and four bits of each of its minima.
+RECORD = np.dtype([("key", np.uint32), ("line", np.int64), ("signs", np.uint8, PLACES // 2)])
 #: Records of a part; lines of a block of a frequent key; one line in how many is counted to find such keys.
 PART_RECORDS, BLOCK_LINES, COUNTED = 250_000, 20_000, 64
 #: Bound of the number of frequent keys, which every task gets.
@@ -156,7 +158,7 @@ def _dealt(signed: DataFrame, bands: range, parts: int, frequent) -> DataFrame:
             keys = np.concatenate([_band_keys(least, k) for k in bands])
             records["key"] = keys.view(U64) >> U64(32)
             few = least.astype(np.uint8) & 15
-            records["others"] = np.concatenate([few[:, _OTHERS[k][::2]] << 4 | few[:, _OTHERS[k][1::2]] for k in bands])
+            records["signs"] = np.tile(few[:, ::2] << 4 | few[:, 1::2], (len(bands), 1))
             part = ((keys.view(U64) & U64(0xFFFFFFFF)) % U64(parts)).astype(np.int64 if len(hot) or parts > 1 << 16 else np.uint16)
             if len(hot):
                 at = np.minimum(np.searchsorted(hot, keys), len(hot) - 1)
@@ -179,7 +181,7 @@ def _dealt(signed: DataFrame, bands: range, parts: int, frequent) -> DataFrame:
 
 
 def _compared(rows: pa.Table) -> pa.Table:
-    """Links between the lines of a part that share a key and enough other minima."""
+    """Links between the lines of a part that share a key and enough minima."""
     records = np.frombuffer(b"".join(rows["records"].to_pylist()), RECORD)
     key = np.ascontiguousarray(records["key"])
     order = np.argsort(key)
@@ -190,21 +192,33 @@ def _compared(rows: pa.Table) -> pa.Table:
     if len(found):
         found = found[np.append(True, (found["key"][1:] != found["key"][:-1]) | (found["line"][1:] != found["line"][:-1]))]
     nothing = pa.array(np.zeros(len(found), np.int64))
-    others = np.stack([found["others"] >> 4, found["others"] & 15], axis=2).reshape(len(found), 16)
-    batch = pa.RecordBatch.from_arrays([pa.array(found["key"]), nothing, nothing, pa.array(found["line"]), _binary(others)], ["key", "lo", "hi", "doc_id", "signature"])
+    signs = np.stack([found["signs"] >> 4, found["signs"] & 15], axis=2).reshape(len(found), PLACES)
+    batch = pa.RecordBatch.from_arrays([pa.array(found["key"]), nothing, nothing, pa.array(found["line"]), _binary(signs)], ["key", "lo", "hi", "doc_id", "signature"])
     links = list(signature_links(np.uint8, DISTANCE)(iter([batch])))
     return pa.Table.from_batches(links, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query as soon as it ends, not when the driver collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _proposed(signed: DataFrame) -> DataFrame:
     """Links between lines that share a band; a few bands at a time, to keep shuffles small."""
     lines = signed.agg(F.sum(F.octet_length("lines"))).first()[0] or 0
     block = max(BLOCK_LINES, lines // 8 * len(_BANDS) // FREQUENT_KEYS)
     frequent = signed.sparkSession.sparkContext.broadcast(_frequent_keys(signed, block))
     parts, links = 1 + lines // 8 * BANDS_AT_ONCE // PART_RECORDS, []
-    for first in range(0, len(_BANDS), BANDS_AT_ONCE):
-        dealt = _dealt(signed, range(first, min(first + BANDS_AT_ONCE, len(_BANDS))), parts, frequent)
-        links.append(saved(dealt.groupBy("part").applyInArrow(_compared, "a long, b long"), "proposed"))
+    with shuffles_removed(signed.sparkSession):
+        for first in range(0, len(_BANDS), BANDS_AT_ONCE):
+            dealt = _dealt(signed, range(first, min(first + BANDS_AT_ONCE, len(_BANDS))), parts, frequent)
+            links.append(saved(dealt.groupBy("part").applyInArrow(_compared, "a long, b long"), "proposed"))
     return reduce(DataFrame.union, links)
 
 
