@@ -171,6 +171,22 @@ def test_lines_with_a_small_edit_are_near(spark):
     assert removed[1] == removed[3] == 0 and removed[2] >= 78
 
 
+def test_removed_lines_match_brute_force(spark):
+    """Lines edited word by word, several times over, so that groups hold chains of links."""
+    rng = random.Random(3)
+    lines = [_text(i, 14) for i in range(12)]
+    while len(lines) < 72:
+        words = rng.choice(lines).split()
+        words[rng.randrange(len(words))] = rng.choice(WORDS)
+        lines.append(" ".join(words))
+    strings = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
+    first = _components(len(lines), lambda i, j: 100 * len(strings[i] & strings[j]) >= 70 * len(strings[i] | strings[j]))
+    texts = {d: range(d * 6, d * 6 + 6) for d in range(12)}
+    found = line_dedup.deduplicate_lines(spark.createDataFrame([(d, "\n".join(lines[i] for i in own)) for d, own in texts.items()], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {d: "\n".join(lines[i] for i in own if first[i] == i) for d, own in texts.items()}
+    assert 12 <= len(set(first)) < 40
+
+
 def test_short_lines_go_only_as_exact_copies(spark):
     rows = [(1, "Menu\n\n \nitem 1\nx"), (2, "menu\n\n \nitem 2\nX\nmenu"), (3, "item 1")]
     found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
