@@ -85,6 +85,26 @@ def test_seen_offsets_grow_with_gaps_only(spark, tmp_path):
     assert len(ranges) == edges
 
 
+def test_batches_in_order_record_only_their_own_messages(spark, tmp_path, monkeypatch):
+    """Offsets with gaps, made up for the test: earlier ones are read and written anew only when a batch reaches back."""
+    monkeypatch.setattr("jobstream.streaming.seen.MOST_FOLDERS", 4)
+    path, known, sizes = tmp_path / "seen", set(), []
+    seen = SeenOffsets(spark, str(path), MESSAGE_ID)
+    reaches_back = {6: 2, 9: 0}
+    for batch in range(11):
+        if batch in (3, 8):  # a restart
+            seen = SeenOffsets(spark, str(path), MESSAGE_ID)
+        rows = [("t", p, 1000 * batch + 10 * i) for p in (0, 1) for i in range(5)]
+        rows += [("t", 1, 1000 * reaches_back[batch] + i) for i in (10, 15, 20)] if batch in reaches_back else rows[:2]
+        new = seen.unseen(spark.createDataFrame(rows, "topic string, partition int, offset long"), batch).cache()
+        assert sorted(map(tuple, new.collect())) == sorted(set(rows) - known)
+        seen.add(new, batch)
+        known |= set(rows)
+        written = max(path.glob(f"*={batch}"), key=str)
+        sizes.append(spark.read.parquet(str(written)).select(F.explode("_ranges")).count())
+    assert sizes == [10, 10, 10, 10, 50, 10, 71, 10, 10, 102, 10]
+
+
 def test_landed_files_reach_store_and_index(spark, odd, tmp_path):
     """Files land in rounds, the newest first, and every stream is restarted after each."""
     files = sorted(load(f"{odd}/feed_files.parquet"), key=lambda f: (f["crawled_at"], f["file_id"]), reverse=True)
