@@ -97,6 +97,18 @@ def test_failure_between_sinks_recovers(spark, work):
     assert P.read_index(spark, f"{work}/index").count() == 6
 
 
+def test_store_and_index_batches_do_not_rewrite_earlier_messages(spark, work):
+    """Offsets have gaps; the last batch also brings a copy from the first."""
+    topic = f"{work}/topic"
+    for k in range(4):
+        copies = [_msg(0, 0, b'{"job":"0"}')] if k == 3 else []
+        _append(spark, topic, [_msg(0, 100 * k + 7 * i, b'{"job":"%d"}' % (100 * k + 7 * i)) for i in range(3)] + copies, f"{k}")
+        P.topic_to_store_and_index(read_topic_stream(spark, topic), f"{work}/store", f"{work}/index", f"{work}/rej", f"{work}/cp")
+    assert P.read_store(spark, f"{work}/store").count() == P.read_index(spark, f"{work}/index").count() == 12
+    written = {p.name: spark.read.parquet(str(p)).select(F.explode("_ranges")).count() for p in Path(work, "cp", "seen").iterdir() if p.is_dir()}
+    assert written == {"batch=0": 3, "added=1": 3, "added=2": 3, "batch=3": 12}
+
+
 def test_raw_events_keep_undecodable(spark, work):
     topic = f"{work}/topic"
     _append(spark, topic, [_msg(0, 0, b'{"k": 69}'), _msg(0, 1, b"bad"), _msg(0, 2, None), _msg(0, 3, b'{"k": 69}')],
