@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobstream.plans import pipelines as P
 from jobstream.schemas import MESSAGE_SCHEMA
+from jobstream.session import at_once
 from jobstream.sources.topic import read_topic_stream
 from jobstream.streaming.runner import run_stream
 
@@ -109,6 +110,27 @@ def test_store_and_index_batches_do_not_rewrite_earlier_messages(spark, work):
     assert written == {"batch=0": 3, "added=1": 3, "added=2": 3, "batch=3": 12}
 
 
+def test_small_batches_write_one_file_to_each_target(spark, work):
+    topic = f"{work}/topic"
+    _append(spark, topic, [_msg(i % 3, i, b'{"job":"%d"}' % i if i % 4 else b"bad") for i in range(60)], "a")
+    P.topic_to_store_and_index(read_topic_stream(spark, topic), f"{work}/store", f"{work}/index", f"{work}/rej", f"{work}/cp")
+    assert P.read_store(spark, f"{work}/store").count() == P.read_index(spark, f"{work}/index").count() == 45
+    assert spark.read.parquet(f"{work}/rej").count() == 15
+    assert [len(list(Path(work, t).rglob("part-*.parquet"))) for t in ("store", "index", "rej", "cp/seen")] == [1, 1, 1, 1]
+
+
+def test_jobs_at_once_all_end_before_an_error_is_raised(spark):
+    done = []
+
+    def fail():
+        raise ValueError("made up for the test")
+
+    for jobs in ([fail, lambda: done.append(1)], [lambda: done.append(2), fail]):
+        with pytest.raises(ValueError):
+            at_once(spark, *jobs)
+    assert done == [1, 2]
+
+
 def test_raw_events_keep_undecodable(spark, work):
     topic = f"{work}/topic"
     _append(spark, topic, [_msg(0, 0, b'{"k": 69}'), _msg(0, 1, b"bad"), _msg(0, 2, None), _msg(0, 3, b'{"k": 69}')],
