@@ -98,10 +98,15 @@ def signature_links(kind: type, distance: int) -> Callable[[Iterator[pa.RecordBa
             starts = np.append(0, np.cumsum(size))
             ids = rows["doc_id"].to_numpy()
             signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), kind).reshape(len(ids), -1)
-            two = starts[:-1][size == 2]
-            near = two[(signs[two] != signs[two + 1]).sum(axis=1) <= distance]
-            links = list(zip(ids[near].tolist(), ids[near + 1].tolist(), strict=True))
-            for k in np.flatnonzero(size > 2):
+            # Most cells are done once all their signatures are compared with the first.
+            head = np.repeat(starts[:-1], size)
+            near = (signs != signs[head]).sum(axis=1, dtype=np.uint8 if signs.shape[1] < 256 else None) <= distance
+            done = np.logical_and.reduceat(near, starts[:-1])
+            linked = np.repeat(done, size)
+            linked[starts[:-1]] = False
+            yield pa.RecordBatch.from_arrays([pa.array(ids[head[linked]]), pa.array(ids[linked])], ["a", "b"])
+            links: list[tuple[int, int]] = []
+            for k in np.flatnonzero(~done & (size > 2)):
                 own, found = ids[starts[k] : starts[k + 1]], signs[starts[k] : starts[k + 1]]
                 rest = np.arange(len(own))
                 while len(rest):
@@ -138,17 +143,17 @@ def confirmed_links(sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent
     return link
 
 
-def confirmed_groups(proposed: DataFrame, texts: DataFrame, sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent: int, forest: Callable = linked_forest) -> DataFrame:
+def confirmed_groups(proposed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], sets_of: Callable[[pa.Array], Iterable[np.ndarray]], percent: int, forest: Callable = linked_forest) -> DataFrame:
     """Turn proposed links into groups of texts that are truly alike.
 
-    ``proposed`` has ``a`` and ``b``, ``texts`` has ``doc_id`` and ``text``.
-    Only texts with a proposed link are read in full; large families are
-    compared in blocks. ``forest`` finds the links among the sets of a block.
+    ``proposed`` has ``a`` and ``b``. Only texts with a proposed link are read in full:
+    ``texts_of`` gets a table of their ``doc_id`` and returns ``doc_id`` and ``text`` of
+    these and maybe of others. Large families are compared in blocks. ``forest`` finds the links among the sets of a block.
     Returns ``node, component``.
     """
     families = connected_components(proposed)
     members = saved(families.select("node", "component").union(families.select("component", "component")).distinct().toDF("doc_id", "family"), "families")
-    found = saved(joined(texts, members, "doc_id").dropDuplicates(["doc_id"]), "members")
+    found = saved(joined(texts_of(members), members, "doc_id").dropDuplicates(["doc_id"]), "members")
     cells = in_blocks(found, "family", "doc_id", CELL_BYTES, F.octet_length("text") + CELL_BYTES // CELL_ROWS)
     return connected_components(cells.mapInArrow(confirmed_links(sets_of, percent, forest), "a long, b long"))
 
@@ -174,6 +179,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     distinct = saved(known.groupBy(*kinds).agg(F.min(F.struct("doc_id", "signature")).alias("x"), F.count("*").alias("copies")).select(*kinds, "copies", "x.*"), "sets")
     keyed = distinct.select("doc_id", "signature").mapInArrow(_keyed, "key long, doc_id long, signature binary")
     proposed = in_blocks(keyed, "key", "doc_id", CELL_ROWS).mapInArrow(signature_links(np.uint16, DISTANCE), "a long, b long")
-    groups = confirmed_groups(proposed, documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), column_sets, PERCENT)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    groups = confirmed_groups(proposed, lambda _: texts, column_sets, PERCENT)
     labelled = distinct.drop("signature", "copies").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*kinds, F.coalesce("component", "doc_id").alias("component"))
     return looked_up(signed.drop("signature"), labelled, kinds, distinct, "doc_id").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

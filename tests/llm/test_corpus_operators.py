@@ -19,7 +19,7 @@ from jobstream.llm import embeddings, language_id, line_dedup, order_minhash, pa
 from jobstream.llm.bpe import automaton, column_ids, encode_texts, encoding_digests
 from jobstream.llm.common import looked_up
 from jobstream.llm.components import connected_components
-from jobstream.llm.near_duplicates import near_duplicates
+from jobstream.llm.near_duplicates import near_duplicates, signature_links
 
 WORDS = "amber birch cedar delta ember fjord grove haven inlet jetty knoll lagoon meadow north oasis prairie quarry river summit tundra".split()
 ODD = [None, "", " \n\t", "x", "Σ' don't É 12\x00 é", "a" * 3000, "<|endoftext|> end"]
@@ -187,6 +187,25 @@ def test_removed_lines_match_brute_force(spark):
     assert 12 <= len(set(first)) < 40
 
 
+def test_only_lines_to_compare_leave_their_task(spark):
+    lines = [_text(i, 12) for i in range(200)]
+    docs = spark.createDataFrame([(d, "\n".join(lines[d * 20 : d * 20 + 20])) for d in range(10)], "doc_id long, text string")
+    data = np.frombuffer("\n".join(lines).encode(), np.uint8)
+    ids = line_dedup._lines(data, np.array([0, len(data)]))[4]
+    members = spark.createDataFrame([(int(ids[k]), 0) for k in (3, 77, 199)], "doc_id long, family long")
+    assert sorted(map(tuple, line_dedup._line_texts(docs, members).collect())) == sorted((int(ids[k]), lines[k]) for k in (3, 77, 199))
+
+
+def test_cells_are_linked_through_any_signature():
+    """A cell near its first signature, a chain, a pair too far apart, and a single one."""
+    cells = {1: [0, 1, 2], 2: [0, 3, 6, 40], 3: [0, 9], 4: [5]}
+    rows = [(key, 10 * key + i, bytes([1] * n + [0] * (48 - n))) for key, signs in cells.items() for i, n in enumerate(signs)]
+    key, ids, signs = (list(c) for c in zip(*rows, strict=True))
+    batch = pa.RecordBatch.from_arrays([pa.array(key), pa.array([0] * len(key)), pa.array([0] * len(key)), pa.array(ids), pa.array(signs)], ["key", "lo", "hi", "doc_id", "signature"])
+    links = pa.Table.from_batches(list(signature_links(np.uint8, 4)(iter([batch]))))
+    assert sorted(zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True)) == [(10, 11), (10, 12), (20, 21), (21, 22)]
+
+
 def test_short_lines_go_only_as_exact_copies(spark):
     rows = [(1, "Menu\n\n \nitem 1\nx"), (2, "menu\n\n \nitem 2\nX\nmenu"), (3, "item 1")]
     found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
