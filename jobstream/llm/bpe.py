@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobstream.llm.common import U64, free_name, one_model, text_slices
+from jobstream.llm.common import U64, free_name, one_model, ranges, text_slices
 from jobstream.llm.shingles import EXACT_BYTE, prefix_sums, word_bounds
 
 END = "</w>"
@@ -55,12 +55,6 @@ def _kinds() -> np.ndarray:
 _KINDS = _kinds()
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions of several ranges, one after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 class Automaton:
     """The deterministic automaton of a vocabulary with word ends."""
 

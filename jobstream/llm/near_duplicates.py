@@ -22,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobstream.llm.common import U64, constants, in_blocks, joined, looked_up, mix, run_starts, runs, saved
+from jobstream.llm.common import U64, constants, in_blocks, joined, looked_up, mix, ranges, run_starts, runs, saved
 from jobstream.llm.components import connected_components
 from jobstream.llm.shingles import column_sets, linked_forest
 
 PLACES, CHUNKS, DISTANCE = 32, 8, 15
 PERCENT = 75
 CELL_ROWS, CELL_BYTES = 2_000, 8 << 20
+#: Cells in which all pairs of signatures are compared at once, and for how many signatures.
+SMALL_CELL, LEFT_AT_ONCE = 64, 1 << 13
 _FACTORS = constants(PLACES, 23)
 
 
@@ -81,47 +83,98 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def signature_links(kind: type, distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Within each cell, a spanning forest of the signatures within the distance.
+    """Within each cell, links that connect the signatures within the distance.
 
-    A signature is a row of numbers of the given kind; the distance of two is the
-    number of places where they differ.
+    A signature is a row of numbers of the given kind, a multiple of eight bytes long;
+    the distance of two is the number of places where they differ.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, ["key", "lo", "hi"]):
-            starts = np.append(run_starts(rows, ["key", "lo", "hi"]), rows.num_rows)
-            size = np.diff(starts)
-            shared = np.repeat(size > 1, size)
-            rows, size = rows.filter(pa.array(shared)), size[size > 1]
+            size = np.diff(np.append(run_starts(rows, ["key", "lo", "hi"]), rows.num_rows))
+            rows, size = rows.filter(pa.array(np.repeat(size > 1, size))), size[size > 1]
             if not len(size):
                 continue
-            starts = np.append(0, np.cumsum(size))
+            signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), U64).reshape(rows.num_rows, -1)
+            a, b = cell_links(np.append(0, np.cumsum(size)), signs, 8 * np.dtype(kind).itemsize, distance)
             ids = rows["doc_id"].to_numpy()
-            signs = np.frombuffer(b"".join(rows["signature"].to_pylist()), kind).reshape(len(ids), -1)
-            # Most cells are done once all their signatures are compared with the first.
-            head = np.repeat(starts[:-1], size)
-            near = (signs != signs[head]).sum(axis=1, dtype=np.uint8 if signs.shape[1] < 256 else None) <= distance
-            done = np.logical_and.reduceat(near, starts[:-1])
-            linked = np.repeat(done, size)
-            linked[starts[:-1]] = False
-            yield pa.RecordBatch.from_arrays([pa.array(ids[head[linked]]), pa.array(ids[linked])], ["a", "b"])
-            links: list[tuple[int, int]] = []
-            for k in np.flatnonzero(~done & (size > 2)):
-                own, found = ids[starts[k] : starts[k + 1]], signs[starts[k] : starts[k + 1]]
-                rest = np.arange(len(own))
-                while len(rest):
-                    reached, rest = [int(rest[0])], rest[1:]
-                    while reached and len(rest):
-                        x = reached.pop()
-                        near = (found[rest] != found[x]).sum(axis=1) <= distance
-                        links += ((int(own[x]), int(own[y])) for y in rest[near])
-                        reached += rest[near].tolist()
-                        rest = rest[~near]
-            yield _links(links)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     return link
 
 
+def cell_links(starts: np.ndarray, signs: np.ndarray, width: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect, within each cell, all signatures within the distance.
+
+    Cells lie between ``starts``, the last of which is the number of rows. ``signs`` has a
+    signature to a row, in 64-bit words of places of ``width`` bits, a power of two up to 16.
+    """
+    size = np.diff(starts)
+    rows, size = np.flatnonzero(np.repeat(size > 1, size)), size[size > 1]
+    if not len(size):
+        return rows, rows
+    words = np.ascontiguousarray(np.take(signs, rows, axis=0).T)
+    lowest = U64(sum(1 << at for at in range(0, 64, width)))
+
+    def near(x, y) -> np.ndarray:
+        apart = 0
+        for word in words:
+            bits = word[x] ^ word[y]
+            for step in (1, 2, 4, 8)[: width.bit_length() - 1]:
+                bits |= bits >> U64(step)
+            apart = apart + np.bitwise_count(bits & lowest).astype(np.int16)
+        return apart <= distance
+
+    # Most cells are done once all their signatures are compared with the first.
+    first = np.cumsum(size) - size
+    head = np.repeat(first, size)
+    close = near(slice(None), head)
+    done = np.logical_and.reduceat(close, first)
+    tail = close & (head != np.arange(len(head)))
+    links = [(head[tail], np.flatnonzero(tail))]
+    small = ~done & (size > 2) & (size <= SMALL_CELL)
+    # In small cells, each signature that is left is compared with all that were linked or come before it.
+    left = np.flatnonzero(np.repeat(small, size) & ~close)
+    ends = np.repeat(first + size, size)[left]
+    for at in range(0, len(left), LEFT_AT_ONCE):
+        x, end = left[at : at + LEFT_AT_ONCE], ends[at : at + LEFT_AT_ONCE]
+        count = end - head[x] - 1
+        y, x = ranges(head[x] + 1, count), np.repeat(x, count)
+        kept = close[y] | (y < x)
+        x, y = x[kept], y[kept]
+        kept = near(x, y)
+        links += _spanning(x[kept], y[kept], np.where(close, head, np.arange(len(head))))
+    for k in np.flatnonzero(~done & (size > SMALL_CELL)):
+        rest = np.arange(first[k] + 1, first[k] + size[k])
+        reached, rest = rest[close[rest]].tolist(), rest[~close[rest]]
+        while len(rest):
+            if reached:
+                x = reached.pop()
+            else:
+                x, rest = int(rest[0]), rest[1:]
+            found = near(rest, x)
+            links.append((np.full(np.count_nonzero(found), x), rest[found]))
+            reached += rest[found].tolist()
+            rest = rest[~found]
+    a, b = (rows[np.concatenate(side)] for side in zip(*links, strict=True))
+    return a, b
+
+
+def _spanning(x: np.ndarray, y: np.ndarray, up: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Enough of the links between x (ascending) and y to connect the same rows.
+
+    ``up`` names the row to which each is linked already. Every x keeps its first link;
+    of the others, one between any two trees that these make.
+    """
+    new = np.append(True, x[1:] != x[:-1])[: len(x)]
+    up[x[new]] = y[new]
+    while not np.array_equal(above := up[up], up):
+        up = above
+    a, b = up[x], up[y]
+    apart = np.unique(np.minimum(a, b)[a != b] * len(up) + np.maximum(a, b)[a != b])
+    return [(y[new], x[new]), (apart // len(up), apart % len(up))]
+
+
 def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[i] for p in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 

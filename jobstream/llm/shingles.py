@@ -55,7 +55,10 @@ def prefix_sums(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, U64)
-    np.cumsum(values[data] * up[: len(data)], out=total[1:])
+    # No byte is out of bounds; clipping spares the check.
+    found = np.take(values, data, mode="clip")
+    found *= up[: len(data)]
+    np.cumsum(found, out=total[1:])
     return total, down
 
 

@@ -19,7 +19,7 @@ from jobstream.llm import embeddings, language_id, line_dedup, order_minhash, pa
 from jobstream.llm.bpe import automaton, column_ids, encode_texts, encoding_digests
 from jobstream.llm.common import looked_up
 from jobstream.llm.components import connected_components
-from jobstream.llm.near_duplicates import near_duplicates, signature_links
+from jobstream.llm.near_duplicates import cell_links, near_duplicates, signature_links
 
 WORDS = "amber birch cedar delta ember fjord grove haven inlet jetty knoll lagoon meadow north oasis prairie quarry river summit tundra".split()
 ODD = [None, "", " \n\t", "x", "Σ' don't É 12\x00 é", "a" * 3000, "<|endoftext|> end"]
@@ -206,6 +206,27 @@ def test_cells_are_linked_through_any_signature():
     assert sorted(zip(links["a"].to_pylist(), links["b"].to_pylist(), strict=True)) == [(10, 11), (10, 12), (20, 21), (21, 22)]
 
 
+@pytest.mark.parametrize("kind", [np.uint8, np.uint16])
+@pytest.mark.parametrize("at_once", [3, 1 << 13])
+def test_links_of_cells_connect_the_same_rows_as_all_pairs(monkeypatch, kind, at_once):
+    monkeypatch.setattr("jobstream.llm.near_duplicates.LEFT_AT_ONCE", at_once)
+    rng = np.random.default_rng(3)
+
+    def groups(n, links):
+        found = np.arange(n)
+        for a, b in links:
+            found[found == found[b]] = found[a]
+        return {frozenset(np.flatnonzero(found == x).tolist()) for x in found}
+
+    for distance in (3, 4, 5, 6, 7):
+        size = rng.permutation([1, 1, 2, 2, 3, 5, 9, 30, 63, 64, 65, 120])
+        cell, n = np.repeat(np.arange(len(size)), size), size.sum()
+        signs = rng.integers(0, 3, (n, 16)).astype(kind) * kind(77)
+        near = ((signs[:, None] != signs[None]).sum(axis=2) <= distance) & (cell[:, None] == cell[None])
+        a, b = cell_links(np.append(0, np.cumsum(size)), signs.view(np.uint64), 8 * signs.itemsize, distance)
+        assert groups(n, zip(a, b, strict=True)) == groups(n, np.argwhere(near))
+
+
 def test_short_lines_go_only_as_exact_copies(spark):
     rows = [(1, "Menu\n\n \nitem 1\nx"), (2, "menu\n\n \nitem 2\nX\nmenu"), (3, "item 1")]
     found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
